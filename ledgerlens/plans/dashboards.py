@@ -387,7 +387,10 @@ def segment_growth(ledger: Ledger) -> DataFrame:
             .withColumn("_hi", F.max("year").over(everything))
             .groupBy("customer_segment").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
             .select("customer_segment", F.explode(F.sequence("_lo", "_hi")).alias("year")))
-    j = segs.join(c, ["customer_segment", "year"], "left")
+    s_, c_ = segs.alias("s"), c.alias("c")
+    cond = [F.col("s.customer_segment").eqNullSafe(F.col("c.customer_segment")),
+            F.col("s.year") == F.col("c.year")]
+    j = s_.join(c_, cond, "left").select("s.customer_segment", "s.year", "c.n")
     w = Window.partitionBy("customer_segment").orderBy("year")
     cum = F.sum(F.coalesce("n", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     j = j.withColumn("customers_to_date", cum.cast("long"))

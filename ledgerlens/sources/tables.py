@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.schema import TRANSACTIONS
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -25,6 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Order that picks the current version of a transaction: latest arrival, then
+# the higher amount; remaining ties (copies that differ only by missing
+# values) prefer filled-in values, column by column in table order, so the
+# choice is deterministic.
+VERSION_TIEBREAK = [f.name for f in TRANSACTIONS.fields
+                    if f.name not in ("transaction_id", "created_at", "amount")]
+
+
 def current_transactions(tx: DataFrame) -> DataFrame:
     """One row per transaction_id: the latest ``created_at``, ties to the higher amount.
 
@@ -33,16 +43,18 @@ def current_transactions(tx: DataFrame) -> DataFrame:
     Column pruning passes through the window, so a report that needs three
     columns reads three columns plus the ordering keys.
     """
-    w = Window.partitionBy("transaction_id").orderBy(F.col("created_at").desc_nulls_last(),
-                                                     F.col("amount").desc_nulls_last())
+    w = Window.partitionBy("transaction_id").orderBy(
+        F.col("created_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK if c in tx.columns])
     return (tx.withColumn("_version", F.row_number().over(w))
               .filter(F.col("_version") == 1).drop("_version"))
 
 
 def first_versions(tx: DataFrame) -> DataFrame:
     """One row per transaction_id: the earliest ``created_at``, ties to the lower amount."""
-    w = Window.partitionBy("transaction_id").orderBy(F.col("created_at").asc_nulls_last(),
-                                                     F.col("amount").asc_nulls_last())
+    w = Window.partitionBy("transaction_id").orderBy(
+        F.col("created_at").asc_nulls_last(), F.col("amount").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK if c in tx.columns])
     return (tx.withColumn("_version", F.row_number().over(w))
               .filter(F.col("_version") == 1).drop("_version"))
 
