@@ -7,18 +7,13 @@ doubles, so exact half-up rounding is written in integer arithmetic here.
 
 from __future__ import annotations
 
-from ledgerlens.schema import TRANSACTIONS
-
-_TIEBREAK = ", ".join(f"{f.name} ASC NULLS LAST" for f in TRANSACTIONS.fields
-                      if f.name not in ("transaction_id", "created_at", "amount"))
-
 # Current ledger: one row per transaction_id, latest created_at, ties to the
-# higher amount, then to filled-in values column by column.
-CURRENT_LEDGER_SQL = f"""ledger AS (
+# higher amount, then to a known account.
+CURRENT_LEDGER_SQL = """ledger AS (
   SELECT * FROM bank_transactions
   QUALIFY row_number() OVER (PARTITION BY transaction_id
                              ORDER BY created_at DESC NULLS LAST, amount DESC NULLS LAST,
-                                      {_TIEBREAK}) = 1)"""
+                                      account_id ASC NULLS LAST) = 1)"""
 
 # Accounts and alerts: rows with equal keys are copies, so DISTINCT keeps one per key.
 DISTINCT_ACCOUNTS_SQL = "accts AS (SELECT DISTINCT * FROM accounts)"

@@ -710,3 +710,71 @@ SELECT CAST(day(transaction_timestamp) AS INTEGER) AS day_of_month, count(*) AS
        {pct_sql("count(*) FILTER (WHERE failure_reason = 'Insufficient Funds')", "count(*)")} AS insufficient_share_pct
 FROM ledger WHERE customer_segment = 'Retail' AND status = 'Failed' GROUP BY 1
 """
+
+
+def _previous_timestamp(rows: DataFrame, bucket_days: int = 30) -> DataFrame:
+    """Add ``prev_ts``: the timestamp of the row before each row on its account,
+    in (timestamp, id) order.
+
+    Rows are windowed per (account, time bucket) so a busy account is split
+    across tasks; the first row of a bucket takes the latest timestamp of the
+    account's nearest earlier bucket, found on a one-row-per-bucket table.
+    """
+    ts = F.col("transaction_timestamp")
+    b = rows.withColumn("_b", F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+                                      / bucket_days).cast("long"))
+    local = F.lag("transaction_timestamp").over(
+        Window.partitionBy("account_id", "_b").orderBy("transaction_timestamp", "transaction_id"))
+    b = b.withColumn("_local_prev", local)
+    last = b.groupBy("account_id", "_b").agg(F.max("transaction_timestamp").alias("_last"))
+    carried = last.select("account_id", "_b", F.lag("_last").over(
+        Window.partitionBy("account_id").orderBy("_b")).alias("_carry"))
+    return (b.join(carried, ["account_id", "_b"])
+            .withColumn("prev_ts", F.coalesce("_local_prev", "_carry"))
+            .drop("_b", "_local_prev", "_carry"))
+
+
+def dormant_reactivation(ledger: Ledger, silent_days: int = 180, follow_hours: int = 24,
+                         wake_type: str = "International Transfer") -> DataFrame:
+    """Accounts silent for more than ``silent_days`` that wake with an
+    international transfer, with the international total in the following
+    ``follow_hours`` (inclusive)."""
+    cols = ["account_id", "transaction_id", "transaction_timestamp", "transaction_type", "amount"]
+    rows = ledger.tx.select(*cols).filter(F.col("account_id").isNotNull())
+    ts = F.col("transaction_timestamp")
+    p = _previous_timestamp(rows)
+    wakes = (p.filter((F.col("transaction_type") == wake_type) & F.col("prev_ts").isNotNull()
+                      & (F.col("prev_ts") < ts - F.expr(f"INTERVAL {silent_days} DAYS")))
+             .select("account_id", "transaction_id", ts.alias("wake_ts"),
+                     F.timestamp_diff("DAY", F.col("prev_ts"), ts).cast("int").alias("silent_days")))
+    follow_days = follow_hours // 24 + 1
+    probes = wakes.withColumn("_d", F.explode(F.sequence(
+        F.to_date("wake_ts"), F.date_add(F.to_date("wake_ts"), follow_days))))
+    intl = (rows.filter(F.col("transaction_type") == wake_type)
+            .select(F.col("account_id").alias("_acct"), F.to_date(ts).alias("_d"),
+                    ts.alias("_ts"), F.col("amount").alias("_amt")))
+    j = probes.join(intl, (probes["account_id"] == intl["_acct"]) & (probes["_d"] == intl["_d"]))
+    j = j.filter((F.col("_ts") >= F.col("wake_ts"))
+                 & (F.col("_ts") <= F.col("wake_ts") + F.expr(f"INTERVAL {follow_hours} HOURS")))
+    totals = j.groupBy("transaction_id").agg(money_sum("_amt").alias("intl_total_24h"))
+    return (wakes.join(totals, "transaction_id", "left")
+            .select("account_id", "transaction_id", "wake_ts", "silent_days",
+                    F.coalesce("intl_total_24h", F.lit(0)).cast("decimal(28,2)").alias("intl_total_24h")))
+
+
+DORMANT_REACTIVATION_SQL = L_CTE + """
+, o AS (SELECT account_id, transaction_id, transaction_timestamp, transaction_type, amount,
+               lag(transaction_timestamp) OVER (PARTITION BY account_id
+                                                ORDER BY transaction_timestamp, transaction_id) AS prev_ts
+        FROM ledger WHERE account_id IS NOT NULL),
+w AS (SELECT * FROM o WHERE transaction_type = 'International Transfer' AND prev_ts IS NOT NULL
+        AND prev_ts < transaction_timestamp - INTERVAL 180 DAY)
+SELECT w.account_id, w.transaction_id, w.transaction_timestamp AS wake_ts,
+       CAST(floor(epoch(w.transaction_timestamp - w.prev_ts) / 86400) AS INTEGER) AS silent_days,
+       CAST((SELECT coalesce(sum(x.amount), 0) FROM o x
+             WHERE x.account_id = w.account_id AND x.transaction_type = 'International Transfer'
+               AND x.transaction_timestamp BETWEEN w.transaction_timestamp
+                                               AND w.transaction_timestamp + INTERVAL 24 HOUR)
+            AS DECIMAL(28,2)) AS intl_total_24h
+FROM w
+"""

@@ -239,3 +239,23 @@ SELECT day, day_volume,
        CAST(sum(day_volume) OVER (PARTITION BY year(day) ORDER BY day) AS DECIMAL(28,2)) AS volume_ytd
 FROM j
 """
+
+
+def approx_daily_active_accounts(ledger: Ledger, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts per stored transaction_date (HyperLogLog++).
+
+    Repeats and corrections do not change a distinct count, so the stored
+    rows are read directly, with no de-duplication shuffle; the sketches
+    merge map-side.
+    """
+    return (ledger.transactions_raw.groupBy("transaction_date")
+            .agg(F.approx_count_distinct("account_id", rsd).cast("long").alias("active_accounts_approx")))
+
+
+def approx_amount_quantiles(ledger: Ledger, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per transaction type
+    (mergeable quantile sketches; every value returned occurs in the data)."""
+    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
+    return (ledger.tx.groupBy("transaction_type").agg(q.alias("_q"))
+            .select("transaction_type", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
+                                          for i, n in enumerate(["p50", "p90", "p99"])]))

@@ -179,7 +179,7 @@ def dataset_health(spark: SparkSession, root: str,
     rows = []
     for name in names:
         try:
-            rows.append((name, read_table(spark, root, name).count(), "OK"))
+            rows.append((name, read_table(spark, root, name, declared=False).count(), "OK"))
         except (AnalysisException, Exception):
             rows.append((name, None, "FAILED"))
     return spark.createDataFrame(rows, "dataset_name string, row_count bigint, status string")

@@ -47,8 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     (a shared file system on a cluster); there is no local fallback.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc_dir = spark.sparkContext.getCheckpointDir()
+    if path and not sc_dir:
+        spark.sparkContext.setCheckpointDir(path)
+    path = path or sc_dir
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder")
     return path.rstrip("/")

@@ -15,24 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.schema import TRANSACTIONS
+from ledgerlens.schema import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet folder or file named ``<name>.parquet``)."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one stored table (a Parquet folder or file named ``<name>.parquet``).
+
+    Known tables are read with their declared schema, which skips footer
+    inference on the driver; ``declared=False`` reads the schema the files
+    carry, for structural checks.
+    """
+    reader = spark.read
+    if declared and name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 # Order that picks the current version of a transaction: latest arrival, then
-# the higher amount; remaining ties (copies that differ only by missing
-# values) prefer filled-in values, column by column in table order, so the
-# choice is deterministic.
-VERSION_TIEBREAK = [f.name for f in TRANSACTIONS.fields
-                    if f.name not in ("transaction_id", "created_at", "amount")]
+# the higher amount, then a known account over a missing one.  The order
+# names few columns on purpose: every column in it must be read by every
+# report, so a longer order would defeat column pruning.
+VERSION_TIEBREAK = ["account_id"]
 
 
 def current_transactions(tx: DataFrame) -> DataFrame:
