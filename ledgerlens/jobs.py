@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import (dashboards, enrich, insights, measures, monitoring, network, quality,
-                             screening, views)
-from ledgerlens.sources.tables import Ledger
+import uuid
+
+from ledgerlens.plans import (dashboards, enrich, exports, insights, loading, measures, monitoring,
+                             network, quality, screening, views)
+from ledgerlens.session import new_run_dir
+from ledgerlens.sources.tables import Ledger, read_table
 
 # ---------------------------------------------------------------------- monitoring
 
@@ -283,3 +286,47 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_network_components(spark: SparkSession, root: str) -> DataFrame:
     return network.transfer_network_components(Ledger.load(spark, root))
+
+
+# ---------------------------------------------------------------------- loads, stores and exports
+# Jobs that write put their output in a fresh folder below the session's
+# shared checkpoint folder (spark.checkpoint.dir).
+
+
+def load_ledger_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_ledger_snapshot(spark, root, new_run_dir(spark, "warehouse"))
+
+
+def ingest_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "feed_ingest")
+    return loading.ingest_transaction_feed(
+        read_table(spark, root, "transaction_feed"), read_table(spark, root, "accounts"),
+        read_table(spark, root, "bank_transactions"), f"{run}/work", f"{run}/bank_transactions_appended")
+
+
+def monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Store new monitoring alerts and return every hit (stored before or not)."""
+    ledger = Ledger.load(spark, root)
+    rows = monitoring.monitor_alert_rows(monitoring.monitor_hits(ledger))
+    loading.append_alerts(rows, ledger.flags_raw, new_run_dir(spark, "alert_store"))
+    return rows.select(*monitoring.ALERT_COLUMNS)
+
+
+def screening_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Store new screening alerts and return the rows appended."""
+    return screening.store_screening_alerts(Ledger.load(spark, root), new_run_dir(spark, "alert_store"))
+
+
+def export_global_kpis_json(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_global_kpis_json(Ledger.load(spark, root),
+                                           new_run_dir(spark, "exports") + "/global_kpis")
+
+
+def export_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_ledger_csv(Ledger.load(spark, root), new_run_dir(spark, "exports"))
+
+
+def export_alerts_to_database(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts to an embedded in-memory Derby database (visible to this JVM only)."""
+    url = f"jdbc:derby:memory:ledgerlens_{uuid.uuid4().hex};create=true"
+    return exports.export_alerts_to_database(Ledger.load(spark, root).alerts, url)

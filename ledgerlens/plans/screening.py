@@ -191,7 +191,8 @@ def number_alerts(alerts: DataFrame, start: int | F.Column = 0) -> DataFrame:
                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         - F.col("_size")).alias("_offset"))
     inner = Window.partitionBy("rule_id", "_day").orderBy("flagged_at", "transaction_id")
-    seq = F.lit(start) + F.col("_offset") + F.row_number().over(inner)
+    base = start if isinstance(start, F.Column) else F.lit(start)
+    seq = base + F.col("_offset") + F.row_number().over(inner)
     return (a.join(offsets, ["rule_id", "_day"])
             .withColumn("flag_id", F.format_string("FLG%08d", seq))
             .drop("_day", "_offset"))
@@ -199,7 +200,11 @@ def number_alerts(alerts: DataFrame, start: int | F.Column = 0) -> DataFrame:
 
 def screening_alerts(ledger: Ledger, start: int | F.Column = 0, created_at=None) -> DataFrame:
     """Scored, de-duplicated and numbered screening alerts in the alert table's columns."""
-    hits = screening_hits(ledger).withColumn("flagged_at", F.col("transaction_timestamp"))
+    return screening_alerts_from_hits(screening_hits(ledger), start, created_at)
+
+
+def screening_alerts_from_hits(hits: DataFrame, start: int | F.Column = 0, created_at=None) -> DataFrame:
+    hits = hits.withColumn("flagged_at", F.col("transaction_timestamp"))
     reasons = F.create_map(*[x for r, (_, why) in SCREENING_RULES.items() for x in (F.lit(r), F.lit(why))])
     scored = dedupe_alerts(hits).select(
         "transaction_id", "account_id", "rule_id", reasons[F.col("rule_id")].alias("flag_reason"),
@@ -212,3 +217,22 @@ def screening_alerts(ledger: Ledger, start: int | F.Column = 0, created_at=None)
         .alias("created_at"))
     numbered = number_alerts(scored, start)
     return numbered.select("flag_id", *[c for c in scored.columns])
+
+
+def last_alert_number(alerts: DataFrame) -> F.Column:
+    """Highest number among ``FLG`` + 8-digit alert ids, 0 when none (a scalar)."""
+    n = F.regexp_extract("flag_id", r"^FLG([0-9]{8})$", 1)
+    return alerts.agg(F.coalesce(F.max(F.when(n != "", n.cast("long"))), F.lit(0))).scalar()
+
+
+def store_screening_alerts(ledger: Ledger, store_path: str) -> DataFrame:
+    """Screen the ledger and append alerts for (transaction, rule) pairs the
+    alert table does not hold, numbered after its highest ``FLG`` number;
+    returns the appended rows."""
+    from ledgerlens.plans.loading import append_alerts, stored_alerts
+
+    held = stored_alerts(ledger.flags_raw, store_path)
+    pairs = held.select("transaction_id", "rule_id").distinct()
+    hits = screening_hits(ledger).join(pairs, ["transaction_id", "rule_id"], "left_anti")
+    alerts = screening_alerts_from_hits(hits, start=last_alert_number(held))
+    return append_alerts(alerts, ledger.flags_raw, store_path, key=("transaction_id", "rule_id"))
