@@ -15,6 +15,9 @@ from ledgerlens.plans import (dashboards, enrich, exports, insights, loading, me
                              network, quality, screening, views)
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Ledger, read_table
+from ledgerlens.streaming import alerts as stream_alerts
+from ledgerlens.streaming import operations as stream_ops
+from ledgerlens.streaming.common import table_stream
 
 # ---------------------------------------------------------------------- monitoring
 
@@ -330,3 +333,40 @@ def export_alerts_to_database(spark: SparkSession, root: str) -> DataFrame:
     """Alerts to an embedded in-memory Derby database (visible to this JVM only)."""
     url = f"jdbc:derby:memory:ledgerlens_{uuid.uuid4().hex};create=true"
     return exports.export_alerts_to_database(Ledger.load(spark, root).alerts, url)
+
+
+# ---------------------------------------------------------------------- streaming
+# Each job streams the table's files from the folder, processes everything
+# available (trigger availableNow), and returns the final result table.
+
+
+def stream_row_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_row_rules")
+    q = stream_alerts.start_row_rule_alerts(table_stream(spark, root, "bank_transactions"),
+                                            f"{run}/alerts", f"{run}/checkpoint")
+    q.trigger(availableNow=True).start().awaitTermination()
+    return stream_alerts.read_row_rule_alerts(spark, f"{run}/alerts")
+
+
+def stream_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_velocity")
+    q = stream_alerts.start_velocity_alerts(table_stream(spark, root, "bank_transactions"),
+                                            f"{run}/state", f"{run}/checkpoint")
+    q.trigger(availableNow=True).start().awaitTermination()
+    return stream_alerts.read_velocity_alerts(spark, f"{run}/state")
+
+
+def stream_daily_operations(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_daily_operations")
+    q = stream_ops.start_daily_operations(table_stream(spark, root, "bank_transactions"),
+                                          f"{run}/state", f"{run}/checkpoint")
+    q.trigger(availableNow=True).start().awaitTermination()
+    return stream_ops.read_daily_operations(spark, f"{run}/state")
+
+
+def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_feed_quarantine")
+    q = stream_ops.start_feed_quarantine(table_stream(spark, root, "transaction_feed"),
+                                         f"{run}/quarantine", f"{run}/checkpoint")
+    q.trigger(availableNow=True).start().awaitTermination()
+    return stream_ops.read_quarantine(spark, f"{run}/quarantine")

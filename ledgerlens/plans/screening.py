@@ -221,7 +221,7 @@ def screening_alerts_from_hits(hits: DataFrame, start: int | F.Column = 0, creat
 
 def last_alert_number(alerts: DataFrame) -> F.Column:
     """Highest number among ``FLG`` + 8-digit alert ids, 0 when none (a scalar)."""
-    n = F.regexp_extract("flag_id", r"^FLG([0-9]{8})$", 1)
+    n = F.regexp_extract("flag_id", r"^FLG([0-9]+)$", 1)
     return alerts.agg(F.coalesce(F.max(F.when(n != "", n.cast("long"))), F.lit(0))).scalar()
 
 
