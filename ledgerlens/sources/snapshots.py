@@ -34,7 +34,8 @@ def commit(spark: SparkSession, root: str, version: str, tables: list[str]) -> N
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     try:
-        rows = spark.read.schema("version string, tables string").json(f"{root.rstrip('/')}/commits")
+        rows = (spark.read.schema("version string, tables string").option("recursiveFileLookup", True)
+                .json(f"{root.rstrip('/')}/commits"))
         return rows.agg(F.max("version")).first()[0]
     except AnalysisException:
         return None
