@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from ledgerlens.plans import (dashboards, enrich, exports, insights, loading, measures, monitoring,
-                             network, quality, screening, views)
+                             network, quality, screening, triage, views)
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Ledger, read_table
 from ledgerlens.streaming import alerts as stream_alerts
@@ -370,3 +370,7 @@ def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
                                          f"{run}/quarantine", f"{run}/checkpoint")
     q.trigger(availableNow=True).start().awaitTermination()
     return stream_ops.read_quarantine(spark, f"{run}/quarantine")
+
+
+def alert_triage_model(spark: SparkSession, root: str) -> DataFrame:
+    return triage.alert_triage_model(Ledger.load(spark, root))
