@@ -240,7 +240,7 @@ def customer_value_map(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.customer_value_map(Ledger.load(spark, root))
 
 def category_spend(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.category_spend(Ledger.load(spark, root))
+    return views.category_spend(Ledger.load(spark, root))
 
 def demographic_slices(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.demographic_slices(Ledger.load(spark, root))
