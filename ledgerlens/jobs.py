@@ -374,3 +374,7 @@ def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_triage_model(spark: SparkSession, root: str) -> DataFrame:
     return triage.alert_triage_model(Ledger.load(spark, root))
+
+
+def deploy_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    return views.deploy_reporting_views(Ledger.load(spark, root))

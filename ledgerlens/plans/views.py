@@ -535,3 +535,49 @@ SELECT transaction_date AS Operation_Date, count(*) AS Daily_Tx_Count,
        count(DISTINCT account_id) AS Active_Accounts_Today
 FROM ledger GROUP BY transaction_date
 """
+
+
+# Published view names and the function behind each.  One name has two
+# definitions in the published SQL; the later one (segment_analysis) owns it.
+VIEW_NAMES = {
+    "view_customer_profile": customer_profile,
+    "view_risk_alerts": risk_alerts,
+    "dashboard_daily_stats": daily_stats,
+    "dashboard_segment_analysis": segment_analysis,
+    "dashboard_branch_ranking": branch_ranking,
+    "dashboard_peak_hours": peak_hours,
+    "dashboard_compliance_alerts": alert_summary,
+    "dashboard_channel_usage": channel_usage,
+    "dashboard_merchant_insights": top_merchant_categories,
+    "dashboard_compliance_trends": daily_alert_trends,
+    "dashboard_global_kpis": global_kpis,
+    "dashboard_customer_risk_kpis": customer_risk_kpis,
+    "dashboard_branch_compliance_kpis": branch_compliance_kpis,
+    "branch_performance_summary": branch_performance,
+    "suspicious_activity_summary": suspicious_activity,
+    "customer_transaction_summary": customer_transaction_summary,
+    "transaction_failure_analysis": failure_analysis,
+    "compliance_alert_trends": monthly_alert_trends,
+    "daily_operations_summary": daily_operations,
+}
+
+
+def register_views(ledger: Ledger) -> list[str]:
+    """Publish every reporting view as a temporary view of the session."""
+    for name, fn in VIEW_NAMES.items():
+        fn(ledger).createOrReplaceTempView(name)
+    return list(VIEW_NAMES)
+
+
+def deploy_reporting_views(ledger: Ledger) -> DataFrame:
+    """Publish the view names and report (view_name, row_count, status) for
+    each; a view that cannot be read is FAILED and the rest still run."""
+    spark = ledger.transactions_raw.sparkSession
+    rows = []
+    for name, fn in VIEW_NAMES.items():
+        try:
+            fn(ledger).createOrReplaceTempView(name)
+            rows.append((name, spark.table(name).count(), "OK"))
+        except Exception:
+            rows.append((name, None, "FAILED"))
+    return spark.createDataFrame(rows, "view_name string, row_count bigint, status string")
