@@ -54,7 +54,16 @@ def current_transactions(tx: DataFrame) -> DataFrame:
         F.col("created_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK if c in tx.columns])
     return (tx.withColumn("_version", F.row_number().over(w))
-              .filter(F.col("_version") == 1).drop("_version"))
+              .filter(_is_first("_version")).drop("_version"))
+
+
+def _is_first(c: str):
+    """``c == 1`` written so the optimizer plans no map-side top-1.
+
+    A map-side per-key limit needs a full sort of every input split before
+    the shuffle; re-sent transactions are rare, so that sort costs far more
+    than the few rows it would drop."""
+    return (F.col(c) - 1) == 0
 
 
 def first_versions(tx: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def first_versions(tx: DataFrame) -> DataFrame:
         F.col("created_at").asc_nulls_last(), F.col("amount").asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK if c in tx.columns])
     return (tx.withColumn("_version", F.row_number().over(w))
-              .filter(F.col("_version") == 1).drop("_version"))
+              .filter(_is_first("_version")).drop("_version"))
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
