@@ -119,8 +119,9 @@ ORDER BY flag_rate_pct DESC, customer_segment ASC NULLS LAST LIMIT 1
 
 
 def _fmt1(c):
-    """Format a number with one decimal place and an explicit sign."""
-    return F.format_string("%+.1f", F.col(c).cast("decimal(20,1)"))
+    """A number with one decimal place (half up) and an explicit sign."""
+    v = F.col(c).cast("decimal(20,1)")
+    return F.concat(F.when(v >= 0, F.lit("+")).otherwise(F.lit("")), v.cast("string"))
 
 
 def executive_insights(ledger: Ledger) -> DataFrame:
