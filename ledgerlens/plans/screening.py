@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.rules import (HIGH_RISK_CATEGORIES, HIGH_RISK_COUNTRIES, LARGE_AMOUNT,
                                         NON_ACTIVE_SNAPSHOT, SUSPICIOUS_TYPES, risk_score)
 from ledgerlens.functions.sqltext import CURRENT_LEDGER_SQL, with_ctes
-from ledgerlens.operators.windows import burst_members
+from ledgerlens.operators.windows import burst_members, default_bucket_days, interval, with_buckets
 from ledgerlens.sources.tables import Ledger
 
 # Rule id, risk level and alert reason of each screening rule.
@@ -148,24 +148,63 @@ QUALIFY count(*) OVER (PARTITION BY account_id, transaction_date) >= 10
 """
 
 
-def screening_hits(ledger: Ledger) -> DataFrame:
-    """All eight rules' hits with the transaction columns the alert needs."""
-    cols = ["transaction_id", "account_id", "transaction_type", "transaction_date",
-            "transaction_timestamp", "amount", "customer_segment", "destination_country",
-            "merchant_category"]
-    if "account_status_at_tx" in ledger.transactions_raw.columns:
-        cols.append("account_status_at_tx")
-    tx = ledger.tx.select(*cols)
-    keep = ["transaction_id", "account_id", "transaction_timestamp", "amount", "customer_segment",
-            "destination_country"]
-    rows = row_rule_hits(tx).select(*keep, "rule_id", "risk_level")
+def screening_hits(ledger: Ledger, structuring=(8000, 9999, 3, 24 * 3600),
+                   failure_burst=(3, 3600), daily_min_rows: int = 10) -> DataFrame:
+    """All eight rules' hits with the transaction columns an alert needs.
 
-    def tagged(df, rule):
-        return df.select(*keep, F.lit(rule).alias("rule_id"), F.lit(_lvl(rule)).alias("risk_level"))
+    One pass over the current ledger: rows are split into (account, time
+    bucket) groups with edge copies; the structuring and failure-burst
+    windows sub-partition those groups by candidate type (extra sorts, no
+    extra shuffle); row rules are evaluated on the home copy of each row; the
+    daily-frequency count is a second window keyed by (account, stored date).
+    Each row emits an array of hits, which is exploded once.
+    """
+    low, high, n_s, span_s = structuring
+    n_f, span_f = failure_burst
+    span = max(span_s, span_f)
+    ts, typ = "transaction_timestamp", F.col("transaction_type")
+    cols = ["transaction_id", "account_id", "transaction_type", "transaction_date", ts, "amount",
+            "customer_segment", "destination_country", "merchant_category"]
+    snapshot = "account_status_at_tx" in ledger.transactions_raw.columns
+    if snapshot:
+        cols.append("account_status_at_tx")
+    known = F.col("account_id").isNotNull()
+    rows = (ledger.tx.select(*cols)
+            .withColumn("_s", known & (typ == "Deposit") & F.col("amount").between(low, high))
+            .withColumn("_f", known & (typ == "Failed Payment")))
+    rows = with_buckets(rows, ts, span, default_bucket_days(span), backward=True, forward=True)
+
+    def members(flag, n, span_seconds):
+        w = Window.partitionBy("account_id", "_bucket", flag).orderBy(ts, "transaction_id")
+        anchor = F.coalesce(F.lead(ts, n - 1).over(w) <= F.col(ts) + interval(span_seconds), F.lit(False))
+        return anchor, F.max(F.col(f"{flag}_anchor").cast("int")).over(w.rowsBetween(-(n - 1), 0)) == 1
+
+    a_s, m_s = members("_s", n_s, span_s)
+    a_f, m_f = members("_f", n_f, span_f)
+    rows = (rows.withColumn("_s_anchor", a_s).withColumn("_s_member", F.col("_s") & m_s)
+                .withColumn("_f_anchor", a_f).withColumn("_f_member", F.col("_f") & m_f)
+                .filter(F.col("_bucket") == F.col("_home")))
+    daily = Window.partitionBy("account_id", "transaction_date")
+    rows = rows.withColumn("_day_count", F.when(known, F.count("*").over(daily)))
+
+    def hit(rule, cond):
+        return F.when(cond, F.struct(F.lit(rule).alias("rule_id"), F.lit(_lvl(rule)).alias("risk_level")))
 
-    return (rows.unionByName(tagged(structuring_members(tx), "RULE-002"))
-                .unionByName(tagged(daily_frequency_hits(tx), "RULE-003"))
-                .unionByName(tagged(failure_burst_members(tx), "RULE-006")))
+    rules = [
+        hit("RULE-001", F.col("amount") > LARGE_AMOUNT),
+        hit("RULE-002", F.col("_s_member")),
+        hit("RULE-003", F.col("_day_count") >= daily_min_rows),
+        hit("RULE-004", typ.isin(SUSPICIOUS_TYPES)),
+        hit("RULE-005", F.col("merchant_category").isin(HIGH_RISK_CATEGORIES)),
+        hit("RULE-006", F.col("_f_member")),
+        hit("RULE-007", typ.isin("International Transfer", "Suspicious")
+            & F.col("destination_country").isin(HIGH_RISK_COUNTRIES)),
+    ]
+    if snapshot:
+        rules.append(hit("RULE-008", F.col("account_status_at_tx").isin(NON_ACTIVE_SNAPSHOT)))
+    keep = ["transaction_id", "account_id", ts, "amount", "customer_segment", "destination_country"]
+    return (rows.select(*keep, F.explode(F.array_compact(F.array(*rules))).alias("_h"))
+            .select(*keep, "_h.rule_id", "_h.risk_level"))
 
 
 def dedupe_alerts(hits: DataFrame) -> DataFrame:
