@@ -95,21 +95,31 @@ def start_velocity_alerts(stream: DataFrame, store: str, checkpoint: str, n: int
             known = spark.read.parquet(rows_store).filter(F.col("batch_id") < batch_id)
             new = new.join(known.select("transaction_id"), "transaction_id", "left_anti")
         except AnalysisException:
-            known = None
-        new = new.select("transaction_id", "account_id", "transaction_timestamp")
-        write_batch(new, rows_store, batch_id)
-        new = spark.read.parquet(f"{rows_store}/batch_id={batch_id}")
-        everything = spark.read.parquet(rows_store).filter(F.col("batch_id") <= batch_id) \
-            .select("transaction_id", "account_id", "transaction_timestamp")
+            pass
+        day = F.to_date("transaction_timestamp")
+        new = new.select("transaction_id", "account_id", "transaction_timestamp",
+                         F.date_format(day, "yyyy-MM").alias("month"))
+        # The store is partitioned by month so later batches read only the
+        # months around their own rows.
+        (new.write.mode("overwrite").partitionBy("month")
+         .parquet(f"{rows_store}/batch_id={batch_id}"))
+        new = spark.read.parquet(f"{rows_store}/batch_id={batch_id}").withColumn("day", day)
         # Days whose hits can change: the day of each new row and the days
         # its span reaches; their context adds the span's days before them.
-        day = F.to_date("transaction_timestamp")
-        touched = new.select("account_id", F.explode(F.sequence(day, F.date_add(day, span_days)))
+        touched = new.select("account_id", F.explode(F.sequence(F.col("day"), F.date_add("day", span_days)))
                              .alias("_day")).distinct()
         context_days = touched.select("account_id", F.explode(F.sequence(
-            F.date_sub("_day", span_days), F.col("_day"))).alias("_ctx"), "_day")
-        rows = (everything.withColumn("_ctx", day)
-                .join(context_days, ["account_id", "_ctx"]))
+            F.date_sub("_day", span_days), F.col("_day"))).alias("day"), "_day")
+        # A handful of months (bounded by the batch's time span).
+        months = [r[0] for r in context_days.select(F.date_format("day", "yyyy-MM")).distinct().collect()]
+        if not months:
+            write_batch(spark.createDataFrame([], "account_id string, transaction_timestamp timestamp_ntz, "
+                                                  "transaction_id string"), hits_store, batch_id)
+            return
+        stored = (spark.read.parquet(rows_store)
+                  .filter(F.col("month").isin(months) & (F.col("batch_id") <= batch_id))
+                  .select("transaction_id", "account_id", "transaction_timestamp", day.alias("day")))
+        rows = stored.join(context_days, ["account_id", "day"])
         hits = _burst_hits(rows, n, span_seconds).filter(F.to_date("transaction_timestamp") == F.col("_day"))
         first = hits.groupBy("account_id").agg(
             F.min(F.struct("transaction_timestamp", "transaction_id")).alias("r"))
