@@ -378,3 +378,11 @@ def alert_triage_model(spark: SparkSession, root: str) -> DataFrame:
 
 def deploy_reporting_views(spark: SparkSession, root: str) -> DataFrame:
     return views.deploy_reporting_views(Ledger.load(spark, root))
+
+
+def alert_resolution_times(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.alert_resolution_times(Ledger.load(spark, root))
+
+
+def alert_rule_combinations(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.alert_rule_combinations(Ledger.load(spark, root))

@@ -778,3 +778,40 @@ SELECT w.account_id, w.transaction_id, w.transaction_timestamp AS wake_ts,
             AS DECIMAL(28,2)) AS intl_total_24h
 FROM w
 """
+
+
+def alert_resolution_times(ledger: Ledger) -> DataFrame:
+    """Case handling speed: per rule, risk level and analyst, resolved alerts and
+    the mean and longest hours from flag to resolution (resolved alerts only)."""
+    a = ledger.alerts.filter(F.col("resolved_at").isNotNull())
+    hours = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
+             - F.unix_micros(F.col("flagged_at").cast("timestamp"))) / 3.6e9
+    return (a.groupBy("rule_id", "risk_level", "analyst_assigned")
+            .agg(F.count("*").alias("resolved_alerts"), F.avg(hours).alias("mean_hours"),
+                 F.max(hours).alias("max_hours")))
+
+
+ALERT_RESOLUTION_TIMES_SQL = A_CTE + """
+SELECT rule_id, risk_level, analyst_assigned, count(*) AS resolved_alerts,
+       avg(epoch_us(resolved_at) - epoch_us(flagged_at)) / 3.6e9 AS mean_hours,
+       max(epoch_us(resolved_at) - epoch_us(flagged_at)) / 3.6e9 AS max_hours
+FROM alerts WHERE resolved_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def alert_rule_combinations(ledger: Ledger) -> DataFrame:
+    """How often each exact set of rules fires together on one transaction
+    (stored alerts of both packs), to see how the two rule packs overlap."""
+    per_tx = (ledger.alerts.filter(F.col("transaction_id").isNotNull())
+              .groupBy("transaction_id")
+              .agg(F.array_sort(F.collect_set("rule_id")).alias("rule_ids")))
+    return (per_tx.groupBy("rule_ids")
+            .agg(F.count("*").alias("transactions"))
+            .withColumn("rules", F.size("rule_ids")))
+
+
+ALERT_RULE_COMBINATIONS_SQL = A_CTE + """
+, t AS (SELECT transaction_id, list_sort(list_distinct(list(rule_id))) AS rule_ids
+        FROM alerts WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT rule_ids, count(*) AS transactions, len(rule_ids) AS rules FROM t GROUP BY rule_ids
+"""
