@@ -386,3 +386,7 @@ def alert_resolution_times(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_rule_combinations(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.alert_rule_combinations(Ledger.load(spark, root))
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rejected_rows(Ledger.load(spark, root))

@@ -21,12 +21,19 @@ from ledgerlens.plans.facts import alert_counts
 from ledgerlens.sources.tables import Ledger
 
 L_CTE = with_ctes(CURRENT_LEDGER_SQL)
+
+
+def _filtered(tx: DataFrame, where) -> DataFrame:
+    """Apply a measure's filter context (a Column or SQL text over ledger columns)."""
+    if where is None:
+        return tx
+    return tx.filter(F.expr(where) if isinstance(where, str) else where)
 A_CTE = with_ctes(DISTINCT_ALERTS_SQL)
 
 
-def volume_measures(ledger: Ledger, by: str = "transaction_type") -> DataFrame:
+def volume_measures(ledger: Ledger, where=None, by: str = "transaction_type") -> DataFrame:
     """Transaction count, volume and mean amount per ``by`` value plus a total row."""
-    g = (ledger.tx.rollup(by)
+    g = (_filtered(ledger.tx, where).rollup(by)
          .agg(F.grouping(by).alias("_g"), F.count("*").alias("total_transactions"),
               money_sum("amount").alias("total_volume")))
     return g.select(
@@ -47,9 +54,9 @@ FROM ledger
 """
 
 
-def active_accounts_measure(ledger: Ledger, by: str = "channel") -> DataFrame:
+def active_accounts_measure(ledger: Ledger, where=None, by: str = "channel") -> DataFrame:
     """Distinct accounts that transacted, per ``by`` (the "active customers" card)."""
-    return ledger.tx.groupBy(by).agg(F.countDistinct("account_id").alias("active_accounts"))
+    return _filtered(ledger.tx, where).groupBy(by).agg(F.countDistinct("account_id").alias("active_accounts"))
 
 
 ACTIVE_ACCOUNTS_MEASURE_SQL = L_CTE + """
@@ -57,9 +64,9 @@ SELECT channel, count(DISTINCT account_id) AS active_accounts FROM ledger GROUP
 """
 
 
-def success_measures(ledger: Ledger, by: str = "channel") -> DataFrame:
+def success_measures(ledger: Ledger, where=None, by: str = "channel") -> DataFrame:
     """Completed count and success share (fraction and percent) per ``by``."""
-    g = ledger.tx.groupBy(by).agg(count_if(F.col("status") == "Completed").alias("completed_transactions"),
+    g = _filtered(ledger.tx, where).groupBy(by).agg(count_if(F.col("status") == "Completed").alias("completed_transactions"),
                                   F.count("*").alias("_n"))
     return g.select(by, "completed_transactions",
                     ratio("completed_transactions", "_n", zero=0.0).alias("success_rate"),
@@ -74,9 +81,9 @@ FROM ledger GROUP BY channel
 """
 
 
-def failure_measures(ledger: Ledger, by: str = "channel") -> DataFrame:
+def failure_measures(ledger: Ledger, where=None, by: str = "channel") -> DataFrame:
     """Failed count and failure share per ``by``."""
-    g = ledger.tx.groupBy(by).agg(count_if(F.col("status") == "Failed").alias("failed_transactions"),
+    g = _filtered(ledger.tx, where).groupBy(by).agg(count_if(F.col("status") == "Failed").alias("failed_transactions"),
                                   F.count("*").alias("_n"))
     return g.select(by, "failed_transactions",
                     ratio("failed_transactions", "_n", zero=0.0).alias("failure_rate"))
@@ -89,12 +96,12 @@ FROM ledger GROUP BY channel
 """
 
 
-def alert_measures(ledger: Ledger, by: str = "transaction_type") -> DataFrame:
+def alert_measures(ledger: Ledger, where=None, by: str = "transaction_type") -> DataFrame:
     """Alerts and alerts per transaction per ``by`` of the alerted transaction.
 
     Alerts are counted per transaction first, so each transaction counts once
     in the denominator."""
-    t = ledger.tx.join(alert_counts(ledger.alerts), "transaction_id", "left")
+    t = _filtered(ledger.tx, where).join(alert_counts(ledger.alerts), "transaction_id", "left")
     g = t.groupBy(by).agg(F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("total_alerts"),
                           F.count("*").alias("transactions"))
     return g.select(by, "total_alerts", "transactions",

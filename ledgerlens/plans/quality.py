@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -215,3 +215,39 @@ DATASET_HEALTH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS dataset_name, count(*) AS row_count, 'OK' AS status FROM {t}"
     for t in ("branches", "customers", "accounts", "bank_transactions", "compliance_flags",
               "transaction_feed"))
+
+
+def row_rejections(df: DataFrame, table: str) -> Column:
+    """Sorted reasons the warehouse schema would reject each row (empty when
+    none): not-null, domain, range and length checks of the table."""
+    checks = []
+    for c in NOT_NULL.get(table, []):
+        checks.append((f"null:{c}", F.col(c).isNull()))
+    for (t, c), values in DOMAINS.items():
+        if t == table:
+            checks.append((f"domain:{c}", ~F.col(c).isin(values)))
+    for (t, c), (lo, hi) in RANGES.items():
+        if t == table:
+            checks.append((f"range:{c}", ~F.col(c).between(lo, hi)))
+    for c, n in MAX_LENGTHS.get(table, {}).items():
+        checks.append((f"too_long:{c}", F.length(c) > n))
+    return F.array_sort(F.array_compact(F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])))
+
+
+def quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split a table into rows the schema accepts and rejected rows with reasons."""
+    marked = df.withColumn("reasons", row_rejections(df, table))
+    good = marked.filter(F.size("reasons") == 0).drop("reasons")
+    return good, marked.filter(F.size("reasons") > 0)
+
+
+def rejected_rows(ledger: Ledger) -> DataFrame:
+    """Rows of the five tables the warehouse schema would reject, with the
+    table name, the row's key and its reasons."""
+    frames = []
+    for table, df in _tables(ledger).items():
+        _, bad = quarantine(df, table)
+        key = PRIMARY_KEYS[table]
+        frames.append(bad.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "reasons"))
+    return _union(frames)
