@@ -1,6 +1,6 @@
-"""Helpers that compose the DuckDB reference SQL kept beside each query.
+"""Helpers that compose the DuckDB statements kept beside each query.
 
-The reference SQL states independently what a query returns, and tests run
+Each statement says independently what its query returns, and tests run
 it on DuckDB over the same Parquet tables.  DuckDB divides decimals in
 doubles, so exact half-up rounding is written in integer arithmetic here.
 """

@@ -48,7 +48,7 @@ def triage_features(ledger: Ledger) -> DataFrame:
         .alias("log_amount"))
 
 
-def triage_pipeline() -> Pipeline:
+def triage_estimator() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
@@ -68,7 +68,7 @@ def split_closed(features: DataFrame, holdout: float = 0.1):
 def holdout_auc(ledger: Ledger) -> float:
     """Area under the ROC curve on the held-out latest closed cases."""
     train, test = split_closed(triage_features(ledger))
-    model = triage_pipeline().fit(train)
+    model = triage_estimator().fit(train)
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return ev.evaluate(model.transform(test))
 
@@ -77,7 +77,7 @@ def alert_triage_model(ledger: Ledger) -> DataFrame:
     """Open alerts scored by the probability of escalation, sorted into review
     order (a distributed range sort): flag_id, status, escalation_probability."""
     features = triage_features(ledger)
-    model = triage_pipeline().fit(features.filter(F.col("label").isNotNull()))
+    model = triage_estimator().fit(features.filter(F.col("label").isNotNull()))
     scored = model.transform(features.filter(F.col("status").isin(OPEN)))
     p = vector_to_array("probability")[1]
     out = scored.select("flag_id", "status", p.alias("escalation_probability"))

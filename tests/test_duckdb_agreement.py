@@ -1,4 +1,4 @@
-"""Every query that has a reference statement returns the same rows as DuckDB
+"""Every query that has a DuckDB statement of its result returns the same rows as DuckDB
 over the same Parquet tables: the sf0.01 ledger and the dirty copy."""
 
 import importlib
@@ -31,7 +31,7 @@ def duck_by_dir():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,fn,const", list(_cases()))
-def test_matches_reference_sql(spark, duck_by_dir, folder, module, fn, const):
+def test_matches_duckdb_statement(spark, duck_by_dir, folder, module, fn, const):
     root = resolved_odd_dir() if folder == "odd" else data_dir(folder)
     if root not in duck_by_dir:
         duck_by_dir[root] = oracle.duck(root)
