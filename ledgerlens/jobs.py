@@ -297,10 +297,12 @@ def transfer_network_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_ledger_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the five tables as a new warehouse version and reconcile row counts."""
     return loading.load_ledger_snapshot(spark, root, new_run_dir(spark, "warehouse"))
 
 
 def ingest_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the landed feed, quarantine bad lines and append new transactions."""
     run = new_run_dir(spark, "feed_ingest")
     return loading.ingest_transaction_feed(
         read_table(spark, root, "transaction_feed"), read_table(spark, root, "accounts"),
@@ -321,11 +323,13 @@ def screening_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_global_kpis_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write the headline KPI row as a JSON document."""
     return exports.export_global_kpis_json(Ledger.load(spark, root),
                                            new_run_dir(spark, "exports") + "/global_kpis")
 
 
 def export_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export ledger and alerts as headed CSV; returns the ledger file as text."""
     return exports.export_ledger_csv(Ledger.load(spark, root), new_run_dir(spark, "exports"))
 
 
@@ -341,6 +345,8 @@ def export_alerts_to_database(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_row_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """High-value and offshore alerts raised continuously from the arriving
+    ledger, each flag_id once across restarts."""
     run = new_run_dir(spark, "stream_row_rules")
     q = stream_alerts.start_row_rule_alerts(table_stream(spark, root, "bank_transactions"),
                                             f"{run}/alerts", f"{run}/checkpoint")
@@ -349,6 +355,7 @@ def stream_row_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's first three-in-an-hour burst, kept current as rows arrive late."""
     run = new_run_dir(spark, "stream_velocity")
     q = stream_alerts.start_velocity_alerts(table_stream(spark, root, "bank_transactions"),
                                             f"{run}/state", f"{run}/checkpoint")
@@ -357,6 +364,8 @@ def stream_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day transaction figures maintained from the arriving ledger; late
+    corrections replace earlier versions."""
     run = new_run_dir(spark, "stream_daily_operations")
     q = stream_ops.start_daily_operations(table_stream(spark, root, "bank_transactions"),
                                           f"{run}/state", f"{run}/checkpoint")
@@ -365,6 +374,8 @@ def stream_daily_operations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed lines whose timestamp or amount does not parse, routed to
+    quarantine as they arrive."""
     run = new_run_dir(spark, "stream_feed_quarantine")
     q = stream_ops.start_feed_quarantine(table_stream(spark, root, "transaction_feed"),
                                          f"{run}/quarantine", f"{run}/checkpoint")

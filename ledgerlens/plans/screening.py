@@ -93,6 +93,8 @@ def structuring_members(tx: DataFrame, low=8000, high=9999, n: int = 3,
 
 
 def screen_structuring(ledger: Ledger) -> DataFrame:
+    """Near-threshold deposits in a run of three or more on one account within
+    24 hours (RULE-002, possible structuring), each once."""
     m = structuring_members(ledger.tx.select("transaction_id", "account_id", "transaction_type",
                                              "transaction_timestamp", "amount"))
     return m.select("transaction_id", "account_id", "transaction_timestamp", "amount")
@@ -105,6 +107,8 @@ def failure_burst_members(tx: DataFrame, n: int = 3, span_seconds: int = 3600) -
 
 
 def screen_failure_burst(ledger: Ledger) -> DataFrame:
+    """Failed payments in a run of three or more on one account within one hour
+    (RULE-006), each once."""
     m = failure_burst_members(ledger.tx.select("transaction_id", "account_id", "transaction_type",
                                                "transaction_timestamp"))
     return m.select("transaction_id", "account_id", "transaction_timestamp")
@@ -119,6 +123,8 @@ def daily_frequency_hits(tx: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def screen_daily_frequency(ledger: Ledger) -> DataFrame:
+    """All transactions of account-days with ten or more transactions on one
+    stored date (RULE-003), with the day's count."""
     h = daily_frequency_hits(ledger.tx.select("transaction_id", "account_id", "transaction_date"))
     return h.select("transaction_id", "account_id", "transaction_date", "day_count")
 
