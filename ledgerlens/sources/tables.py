@@ -98,11 +98,21 @@ class Ledger:
                    read_table(spark, root, "bank_transactions"),
                    read_table(spark, root, "compliance_flags"))
 
+    current: DataFrame | None = None
+
     @cached_property
     def tx(self) -> DataFrame:
-        """Current ledger: one row per transaction_id."""
+        """Current ledger: one row per transaction_id (a stored copy when given)."""
+        if self.current is not None:
+            return self.current
         return current_transactions(self.transactions_raw)
 
+    def with_current(self, current: DataFrame) -> "Ledger":
+        """The same tables, with the current ledger read from a stored copy
+        (see ``plans.loading.write_current_ledger``) instead of recomputed."""
+        return Ledger(self.branches, self.customers, self.accounts_raw, self.transactions_raw,
+                      self.flags_raw, current)
+
     @cached_property
     def accounts(self) -> DataFrame:
         """One row per account_id (repeats are verbatim copies)."""
