@@ -784,8 +784,7 @@ def alert_resolution_times(ledger: Ledger) -> DataFrame:
     """Case handling speed: per rule, risk level and analyst, resolved alerts and
     the mean and longest hours from flag to resolution (resolved alerts only)."""
     a = ledger.alerts.filter(F.col("resolved_at").isNotNull())
-    hours = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
-             - F.unix_micros(F.col("flagged_at").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("flagged_at"), F.col("resolved_at")) / 3.6e9
     return (a.groupBy("rule_id", "risk_level", "analyst_assigned")
             .agg(F.count("*").alias("resolved_alerts"), F.avg(hours).alias("mean_hours"),
                  F.max(hours).alias("max_hours")))
