@@ -26,3 +26,24 @@ def test_partition_count_and_order_do_not_matter(spark, fn):
         assert rows(fn(shuffled)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("module,fn", [("monitoring", "monitor_alerts"), ("dashboards", "dormant_reactivation"),
+                                       ("dashboards", "weekday_hour_heatmap"),
+                                       ("dashboards", "alert_resolution_times"),
+                                       ("views", "monthly_alert_trends"), ("dashboards", "peak_deposit_change"),
+                                       ("screening", "screen_structuring")])
+def test_session_time_zone_does_not_matter(spark, module, fn):
+    import importlib
+
+    import oracle
+    mod = importlib.import_module(f"ledgerlens.plans.{module}")
+    root = data_dir("sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        problems = oracle.diff(getattr(mod, fn)(Ledger.load(spark, root)), oracle.duck(root),
+                               getattr(mod, fn.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert not problems, "\n".join(problems)
