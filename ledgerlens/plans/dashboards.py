@@ -307,7 +307,7 @@ GROUP BY ALL
 """
 
 
-def investigation_queue(ledger: Ledger) -> DataFrame:
+def investigation_queue(ledger: Ledger, limit: int | None = None) -> DataFrame:
     """Pending-review alerts in working order with the customer's name.
 
     The queue position is a global row number.  Rows are numbered inside
@@ -329,10 +329,12 @@ def investigation_queue(ledger: Ledger) -> DataFrame:
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_size")).alias("_offset"))
     inner = Window.partitionBy("_g_score", "_g_day").orderBy("flagged_at", "flag_id")
-    return (q.join(offsets, ["_g_score", "_g_day"])
-            .withColumn("queue_position", (F.col("_offset") + F.row_number().over(inner)).cast("long"))
-            .select("flag_id", "customer_name", "risk_level", "risk_score", "flag_reason",
-                    "flagged_at", "status", "queue_position"))
+    out = (q.join(offsets, ["_g_score", "_g_day"])
+           .withColumn("queue_position", (F.col("_offset") + F.row_number().over(inner)).cast("long"))
+           .select("flag_id", "customer_name", "risk_level", "risk_score", "flag_reason",
+                   "flagged_at", "status", "queue_position"))
+    # An analyst's work list: the first ``limit`` positions only.
+    return out if limit is None else out.filter(F.col("queue_position") <= limit)
 
 
 INVESTIGATION_QUEUE_SQL = with_ctes(DISTINCT_ACCOUNTS_SQL, DISTINCT_ALERTS_SQL) + """

@@ -130,16 +130,19 @@ SELECT risk_level, count(*) FILTER (WHERE risk_score > 80) AS critical_alerts FR
 """
 
 
-def branch_activity_rank(ledger: Ledger) -> DataFrame:
+def branch_activity_rank(ledger: Ledger, where=None) -> DataFrame:
     """Dense rank of branch names by volume, plus an unranked total row.
 
-    Volume is reduced per account, then per branch name; the rank runs over
-    the branch-name dimension only."""
+    ``where`` (a Column or SQL text over branch columns) selects the branches
+    that take part.  Volume is reduced per account, then per branch name; the
+    rank runs over the branch-name dimension only."""
     per_acct = (ledger.tx.filter(F.col("account_id").isNotNull())
                 .groupBy("account_id").agg(F.sum("amount").alias("_v")))
     acc = ledger.accounts.select("account_id", "branch_id")
     per_branch = acc.join(per_acct, "account_id").groupBy("branch_id").agg(F.sum("_v").alias("_v"))
-    names = (ledger.branches.select("branch_id", "branch_name")
+    branches = ledger.branches if where is None else ledger.branches.filter(
+        F.expr(where) if isinstance(where, str) else where)
+    names = (branches.select("branch_id", "branch_name")
              .join(per_branch, "branch_id", "left")
              .groupBy("branch_name")
              .agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(28,2)").alias("volume")))

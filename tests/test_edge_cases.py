@@ -144,3 +144,20 @@ def test_weekday_heatmap_has_every_cell(spark):
     assert len(rows) == 168 and sum(r.tx_count for r in rows) == 1
     hit = [r for r in rows if r.tx_count == 1][0]
     assert (hit.weekday_number, hit.tx_hour) == (1, 10)   # 15 January 2024 was a Monday
+
+
+def test_branch_rank_among_selected_branches(spark):
+    br = [{"branch_id": f"B{i}", "branch_name": n, "state": s, "created_at": T}
+          for i, (n, s) in enumerate([("X", "NY"), ("Y", "CA"), ("Z", "NY")])]
+    acc = [{"account_id": f"A{i}", "branch_id": f"B{i}", "account_type": "Checking", "created_at": T}
+           for i in range(3)]
+    txs = [tx(0, "A0", 100), tx(1, "A1", 900), tx(2, "A2", 300)]
+    led = ledger(spark, branches=br, accounts=acc, txs=txs)
+    rows = {r.branch_name: r.activity_rank for r in measures.branch_activity_rank(led, "state = 'NY'").collect()}
+    assert rows == {"Z": 1, "X": 2, None: None}
+
+
+def test_queue_limit_keeps_first_positions(spark):
+    fl = [flag(i, f"T{i}", risk_score=s) for i, s in enumerate([50, 90, None, 70])]
+    q = dashboards.investigation_queue(ledger(spark, flags=fl), limit=2).orderBy("queue_position").collect()
+    assert [(r.risk_score, r.queue_position) for r in q] == [(90, 1), (70, 2)]

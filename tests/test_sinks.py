@@ -173,3 +173,12 @@ def test_stored_current_ledger_gives_same_reports(spark, scratch):
     assert stored.exceptAll(ledger.tx).count() == 0 and ledger.tx.exceptAll(stored).count() == 0
     fast = ledger.with_current(stored)
     assert sorted(views.segment_analysis(fast).collect()) == sorted(views.segment_analysis(ledger).collect())
+
+
+def test_reconcile_counts_after_load(spark, scratch):
+    target = os.path.join(scratch, "wh")
+    loading.load_ledger_snapshot(spark, data_dir(SRC), target)
+    rows = loading.reconcile_counts(spark, data_dir(SRC), target).collect()
+    assert len(rows) == 5 and all(r.matched for r in rows)
+    other = loading.reconcile_counts(spark, data_dir("sf0.01"), target).collect()
+    assert not any(r.matched for r in other if r.table_name == "bank_transactions")
