@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.exprs import count_if, money_sum, month_start, pct, ratio, weekday_number
 from ledgerlens.functions.sqltext import (CURRENT_LEDGER_SQL, DISTINCT_ACCOUNTS_SQL,
-                                          DISTINCT_ALERTS_SQL, avg_money_sql, pct_sql, with_ctes)
+                                          DISTINCT_ALERTS_SQL, pct_sql, with_ctes)
 from ledgerlens.operators.quantiles import lower_median
 from ledgerlens.plans.facts import alert_counts
 from ledgerlens.sources.tables import Ledger

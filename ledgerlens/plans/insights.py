@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.exprs import count_if, pct, ratio
+from ledgerlens.functions.exprs import count_if, pct
 from ledgerlens.functions.sqltext import (CURRENT_LEDGER_SQL, DISTINCT_ACCOUNTS_SQL,
-                                          DISTINCT_ALERTS_SQL, pct_sql, round_ratio, with_ctes)
-from ledgerlens.plans.views import _segment_analysis_base
+                                          DISTINCT_ALERTS_SQL, pct_sql, with_ctes)
+from ledgerlens.plans.views import segment_figures
 from ledgerlens.sources.tables import Ledger
 
 
@@ -96,7 +96,7 @@ FROM g WHERE days > 0
 def riskiest_segment_insight(ledger: Ledger) -> DataFrame:
     """The customer segment with the highest fan-out alert rate (ties: smallest
     name, NULL last), with its alert count."""
-    s = _segment_analysis_base(ledger)
+    s = segment_figures(ledger)
     best = s.agg(F.min_by(F.struct("customer_segment", "flag_rate_pct", "risk_flags_count"),
                           F.struct((-F.col("flag_rate_pct")).alias("r"),
                                    F.col("customer_segment").isNull().alias("n"),

@@ -138,7 +138,9 @@ SELECT c.customer_segment, count(DISTINCT c.customer_id) AS customer_count,
 """ + _SEGMENT_JOIN_SQL
 
 
-def _segment_analysis_base(ledger: Ledger) -> DataFrame:
+def segment_figures(ledger: Ledger) -> DataFrame:
+    """Per customer segment (alert fan-out): customers, transactions, volume,
+    alerts and alert rate; shared by the segment report and the insights."""
     return (_segment_fanout(ledger).groupBy("customer_segment")
             .agg(F.countDistinct("customer_id").alias("total_customers"),
                  F.coalesce(F.sum("tx_rows_fan"), F.lit(0)).cast("long").alias("transaction_count"),
@@ -151,7 +153,7 @@ def _segment_analysis_base(ledger: Ledger) -> DataFrame:
 def segment_analysis(ledger: Ledger) -> DataFrame:
     """Per customer segment with alert fan-out: customers, transactions, volume,
     alerts and alert rate (2 places; 0 without transactions)."""
-    return _segment_analysis_base(ledger).select(
+    return segment_figures(ledger).select(
         "customer_segment", "total_customers", "transaction_count", "total_volume",
         "risk_flags_count", "flag_rate_pct")
 
