@@ -140,22 +140,43 @@ def constraint_violations(ledger: Ledger) -> DataFrame:
     return _union(frames).withColumn("severity", F.lit("error"))
 
 
+def _table_findings(df: DataFrame, table: str, outlier_limit: int = 1000000) -> DataFrame:
+    """NULL, surplus-key and business checks of one table in a single pass:
+    keys are counted per key value first (a partial aggregate), and every
+    other check rides along as a conditional count of that aggregate's input."""
+    key = PRIMARY_KEYS[table]
+    watched = dict(WATCHED_NULL_COLUMNS).get(table, [])
+    checks = [(f"null|{c}|error", F.col(c).isNull()) for c in watched]
+    if table == "bank_transactions":
+        checks += [("nonpositive_amount||warning", F.col("amount") <= 0),
+                   ("amount_outlier||info", F.col("amount") > outlier_limit)]
+        if "account_status_at_tx" in df.columns:
+            checks.append(("closed_account_activity||warning", F.col("account_status_at_tx") == "Closed"))
+    per_key = df.groupBy(key).agg(F.count("*").alias("_n"),
+                                  *[count_if(c).alias(name) for name, c in checks])
+    totals = per_key.agg(F.sum(F.col("_n") - 1).alias(f"duplicate_key|{key}|error"),
+                         *[F.sum(name).alias(name) for name, _ in checks])
+    names = [f"duplicate_key|{key}|error"] + [name for name, _ in checks]
+    rows = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("_c"), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias("violations"))
+        for n in names])).alias("x")).select("x.*")
+    parts = F.split("_c", r"\|")
+    return rows.select(F.lit(table).alias("table_name"), parts.getItem(0).alias("check_name"),
+                       F.when(parts.getItem(1) != "", parts.getItem(1)).alias("column_name"),
+                       parts.getItem(2).alias("severity"), "violations")
+
+
 def findings(ledger: Ledger) -> DataFrame:
-    """All check results as (table_name, check_name, column_name, severity, violations)."""
-    n = null_counts(ledger).select("table_name", F.lit("null").alias("check_name"), "column_name",
-                                   "severity", "violations")
-    d = duplicate_key_counts(ledger).select("table_name", F.lit("duplicate_key").alias("check_name"),
-                                            F.col("key_column").alias("column_name"),
-                                            F.lit("error").alias("severity"), "violations")
+    """All validator check results as (table_name, check_name, column_name,
+    severity, violations): one aggregate pass per table plus the two orphan
+    anti-joins."""
+    frames = [_table_findings(df, t) for t, df in _tables(ledger).items()]
     o = orphan_counts(ledger).select(F.col("child_table").alias("table_name"),
                                      F.lit("orphan").alias("check_name"),
                                      F.col("child_column").alias("column_name"),
                                      F.lit("error").alias("severity"),
                                      F.col("orphans").alias("violations"))
-    b = business_rule_warnings(ledger).select(F.lit("bank_transactions").alias("table_name"),
-                                              "check_name", F.lit(None).cast("string").alias("column_name"),
-                                              "severity", "violations")
-    return n.unionByName(d).unionByName(o).unionByName(b)
+    return _union(frames).unionByName(o)
 
 
 def quality_gate(ledger: Ledger, include_constraints: bool = True) -> DataFrame:

@@ -135,3 +135,19 @@ def test_triage_model_scores_open_alerts(spark):
     assert all(0.0 <= p <= 1.0 for p in probs) and probs == sorted(probs, reverse=True)
     auc = triage.holdout_auc(ledger)
     assert 0.0 <= auc <= 1.0
+
+
+def test_findings_agree_with_separate_checks(spark):
+    ledger = Ledger.load(spark, data_dir("odd"))
+    got = {(r.table_name, r.check_name, r.column_name): (r.severity, r.violations)
+           for r in quality.findings(ledger).collect()}
+    want = {}
+    for r in quality.null_counts(ledger).collect():
+        want[(r.table_name, "null", r.column_name)] = ("error", r.violations)
+    for r in quality.duplicate_key_counts(ledger).collect():
+        want[(r.table_name, "duplicate_key", r.key_column)] = ("error", r.violations)
+    for r in quality.orphan_counts(ledger).collect():
+        want[(r.child_table, "orphan", r.child_column)] = ("error", r.orphans)
+    for r in quality.business_rule_warnings(ledger).collect():
+        want[("bank_transactions", r.check_name, None)] = (r.severity, r.violations)
+    assert got == want
