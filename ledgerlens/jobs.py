@@ -401,3 +401,7 @@ def alert_rule_combinations(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.rejected_rows(Ledger.load(spark, root))
+
+
+def alert_backlog_aging(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.alert_backlog_aging(Ledger.load(spark, root))

@@ -816,3 +816,34 @@ ALERT_RULE_COMBINATIONS_SQL = A_CTE + """
         FROM alerts WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
 SELECT rule_ids, count(*) AS transactions, len(rule_ids) AS rules FROM t GROUP BY rule_ids
 """
+
+
+# Age bands of open alerts, in days since flagged (lower edges inclusive).
+BACKLOG_BANDS = [(0, "0-1 days"), (2, "2-7 days"), (8, "8-30 days"), (31, "31-90 days"), (91, "over 90 days")]
+
+
+def alert_backlog_aging(ledger: Ledger) -> DataFrame:
+    """Open alerts (Pending Review, Under Investigation) per age band and risk
+    level, age being whole days from flagging to the latest flag time."""
+    a = ledger.alerts
+    as_of = a.agg(F.max("flagged_at")).scalar()
+    open_ = a.filter(F.col("status").isin("Pending Review", "Under Investigation"))
+    age = F.timestamp_diff("DAY", F.col("flagged_at"), as_of)
+    band = F.lit(BACKLOG_BANDS[0][1])
+    for lo, name in BACKLOG_BANDS[1:]:
+        band = F.when(age >= lo, F.lit(name)).otherwise(band)
+    return (open_.groupBy(band.alias("age_band"), "risk_level")
+            .agg(F.count("*").alias("open_alerts"), money_sum("amount").alias("open_amount")))
+
+
+ALERT_BACKLOG_AGING_SQL = A_CTE + """
+, m AS (SELECT max(flagged_at) AS as_of FROM alerts),
+o AS (SELECT f.*, date_diff('day', f.flagged_at, m.as_of)
+                  - CASE WHEN f.flagged_at + INTERVAL (date_diff('day', f.flagged_at, m.as_of)) DAY > m.as_of
+                         THEN 1 ELSE 0 END AS age
+      FROM alerts f, m WHERE f.status IN ('Pending Review', 'Under Investigation'))
+SELECT CASE WHEN age >= 91 THEN 'over 90 days' WHEN age >= 31 THEN '31-90 days' WHEN age >= 8 THEN '8-30 days'
+            WHEN age >= 2 THEN '2-7 days' ELSE '0-1 days' END AS age_band,
+       risk_level, count(*) AS open_alerts, CAST(sum(amount) AS DECIMAL(28,2)) AS open_amount
+FROM o GROUP BY ALL
+"""
