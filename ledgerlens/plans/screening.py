@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.rules import (HIGH_RISK_CATEGORIES, HIGH_RISK_COUNTRIES, LARGE_AMOUNT,
                                         NON_ACTIVE_SNAPSHOT, SUSPICIOUS_TYPES, risk_score)
 from ledgerlens.functions.sqltext import CURRENT_LEDGER_SQL, with_ctes
-from ledgerlens.operators.windows import burst_members, default_bucket_days, interval, with_buckets
+from ledgerlens.operators.windows import burst_members, default_bucket_seconds, interval, with_buckets
 from ledgerlens.sources.tables import Ledger
 
 # Rule id, risk level and alert reason of each screening rule.
@@ -155,7 +155,8 @@ QUALIFY count(*) OVER (PARTITION BY account_id, transaction_date) >= 10
 
 
 def screening_hits(ledger: Ledger, structuring=(8000, 9999, 3, 24 * 3600),
-                   failure_burst=(3, 3600), daily_min_rows: int = 10) -> DataFrame:
+                   failure_burst=(3, 3600), daily_min_rows: int = 10,
+                   bucket_seconds: int | None = None) -> DataFrame:
     """All eight rules' hits with the transaction columns an alert needs.
 
     One pass over the current ledger: rows are split into (account, time
@@ -178,7 +179,8 @@ def screening_hits(ledger: Ledger, structuring=(8000, 9999, 3, 24 * 3600),
     rows = (ledger.tx.select(*cols)
             .withColumn("_s", known & (typ == "Deposit") & F.col("amount").between(low, high))
             .withColumn("_f", known & (typ == "Failed Payment")))
-    rows = with_buckets(rows, ts, span, default_bucket_days(span), backward=True, forward=True)
+    rows = with_buckets(rows, ts, span, bucket_seconds or default_bucket_seconds(span),
+                       backward=True, forward=True)
 
     def members(flag, n, span_seconds):
         w = Window.partitionBy("account_id", "_bucket", flag).orderBy(ts, "transaction_id")

@@ -47,3 +47,11 @@ def test_session_time_zone_does_not_matter(spark, module, fn):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert not problems, "\n".join(problems)
+
+
+def test_narrow_buckets_give_the_same_rule_hits(spark):
+    ledger = Ledger.load(spark, data_dir("sf0.01"))
+    assert rows(monitoring.monitor_hits(ledger, bucket_seconds=1800).drop("reason")) == \
+        rows(monitoring.monitor_hits(ledger).drop("reason"))
+    assert rows(screening.screening_hits(ledger, bucket_seconds=3 * 3600)) == \
+        rows(screening.screening_hits(ledger))
