@@ -714,7 +714,7 @@ FROM ledger WHERE customer_segment = 'Retail' AND status = 'Failed' GROUP BY 1
 """
 
 
-def _previous_timestamp(rows: DataFrame, bucket_days: int = 30) -> DataFrame:
+def _previous_timestamp(rows: DataFrame, bucket_days: int = 7) -> DataFrame:
     """Add ``prev_ts``: the timestamp of the row before each row on its account,
     in (timestamp, id) order.
 
@@ -737,14 +737,15 @@ def _previous_timestamp(rows: DataFrame, bucket_days: int = 30) -> DataFrame:
 
 
 def dormant_reactivation(ledger: Ledger, silent_days: int = 180, follow_hours: int = 24,
-                         wake_type: str = "International Transfer") -> DataFrame:
+                         wake_type: str = "International Transfer", bucket_days: int = 7) -> DataFrame:
     """Accounts silent for more than ``silent_days`` that wake with an
     international transfer, with the international total in the following
-    ``follow_hours`` (inclusive)."""
+    ``follow_hours`` (inclusive).  ``bucket_days`` sets the time slices an
+    account is windowed in; any width gives the same result."""
     cols = ["account_id", "transaction_id", "transaction_timestamp", "transaction_type", "amount"]
     rows = ledger.tx.select(*cols).filter(F.col("account_id").isNotNull())
     ts = F.col("transaction_timestamp")
-    p = _previous_timestamp(rows)
+    p = _previous_timestamp(rows, bucket_days)
     wakes = (p.filter((F.col("transaction_type") == wake_type) & F.col("prev_ts").isNotNull()
                       & (F.col("prev_ts") < ts - F.expr(f"INTERVAL {silent_days} DAYS")))
              .select("account_id", "transaction_id", ts.alias("wake_ts"),

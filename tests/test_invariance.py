@@ -55,3 +55,10 @@ def test_narrow_buckets_give_the_same_rule_hits(spark):
         rows(monitoring.monitor_hits(ledger).drop("reason"))
     assert rows(screening.screening_hits(ledger, bucket_seconds=3 * 3600)) == \
         rows(screening.screening_hits(ledger))
+
+
+def test_dormancy_slices_do_not_matter(spark):
+    from ledgerlens.plans import dashboards
+    ledger = Ledger.load(spark, data_dir("sf0.01"))
+    assert rows(dashboards.dormant_reactivation(ledger, bucket_days=1)) == \
+        rows(dashboards.dormant_reactivation(ledger, bucket_days=90))
