@@ -52,4 +52,13 @@ def account_facts(ledger: Ledger) -> DataFrame:
                   F.sum(amt * w).alias("amount_fan"),
                   F.sum("alerts").alias("alerts"),
                   F.sum(F.when(failed, w).otherwise(0)).alias("failed_fan"),
+                  F.sum(F.when(failed, 1).otherwise(0)).alias("failed_rows"),
                   F.max("transaction_timestamp").alias("last_ts")))
+
+
+def fan(fanout: bool) -> dict[str, str]:
+    """Names of the per-account figures to use: with ``fanout`` a transaction
+    counts once per alert on it (at least once), without it exactly once."""
+    if fanout:
+        return {"rows": "tx_rows_fan", "amount": "amount_fan", "failed": "failed_fan"}
+    return {"rows": "tx_rows", "amount": "amount_sum", "failed": "failed_rows"}

@@ -17,7 +17,7 @@ from ledgerlens.functions.exprs import count_if, money_sum, pct, ratio, sum_if
 from ledgerlens.functions.sqltext import (CURRENT_LEDGER_SQL, DISTINCT_ACCOUNTS_SQL,
                                           DISTINCT_ALERTS_SQL, avg_money_sql, pct_sql, round_ratio,
                                           with_ctes)
-from ledgerlens.plans.facts import account_facts, alert_counts
+from ledgerlens.plans.facts import account_facts, alert_counts, fan
 from ledgerlens.sources.tables import Ledger
 
 L_CTE = with_ctes(CURRENT_LEDGER_SQL)
@@ -110,13 +110,14 @@ def _segment_fanout(ledger: Ledger) -> DataFrame:
             .join(facts, "account_id", "left"))
 
 
-def segment_profitability(ledger: Ledger) -> DataFrame:
+def segment_profitability(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per customer segment with alert fan-out: customers, transactions, volume,
     mean value, alerts and alert rate (3 places; NULL without transactions)."""
+    f = fan(fanout)
     g = (_segment_fanout(ledger).groupBy("customer_segment")
          .agg(F.countDistinct("customer_id").alias("customer_count"),
-              F.coalesce(F.sum("tx_rows_fan"), F.lit(0)).cast("long").alias("tx_count"),
-              _dec(F.sum("amount_fan")).alias("total_volume"),
+              F.coalesce(F.sum(f["rows"]), F.lit(0)).cast("long").alias("tx_count"),
+              _dec(F.sum(f["amount"])).alias("total_volume"),
               F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("risk_flags_count")))
     return g.select("customer_segment", "customer_count", "tx_count", "total_volume",
                     ratio("total_volume", "tx_count", 2).alias("avg_tx_value"),
@@ -138,22 +139,24 @@ SELECT c.customer_segment, count(DISTINCT c.customer_id) AS customer_count,
 """ + _SEGMENT_JOIN_SQL
 
 
-def segment_figures(ledger: Ledger) -> DataFrame:
+def segment_figures(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per customer segment (alert fan-out): customers, transactions, volume,
     alerts and alert rate; shared by the segment report and the insights."""
+    f = fan(fanout)
     return (_segment_fanout(ledger).groupBy("customer_segment")
             .agg(F.countDistinct("customer_id").alias("total_customers"),
-                 F.coalesce(F.sum("tx_rows_fan"), F.lit(0)).cast("long").alias("transaction_count"),
-                 _dec(F.coalesce(F.sum("amount_fan"), F.lit(0))).alias("total_volume"),
+                 F.coalesce(F.sum(f["rows"]), F.lit(0)).cast("long").alias("transaction_count"),
+                 _dec(F.coalesce(F.sum(f["amount"]), F.lit(0))).alias("total_volume"),
                  F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("risk_flags_count"))
             .withColumn("flag_rate_pct",
                         pct("risk_flags_count", "transaction_count", 2, zero=0.0)))
 
 
-def segment_analysis(ledger: Ledger) -> DataFrame:
+def segment_analysis(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per customer segment with alert fan-out: customers, transactions, volume,
-    alerts and alert rate (2 places; 0 without transactions)."""
-    return segment_figures(ledger).select(
+    alerts and alert rate (2 places; 0 without transactions).  ``fanout=False``
+    counts each transaction once (true totals)."""
+    return segment_figures(ledger, fanout).select(
         "customer_segment", "total_customers", "transaction_count", "total_volume",
         "risk_flags_count", "flag_rate_pct")
 
@@ -173,12 +176,13 @@ def _branch_accounts(ledger: Ledger) -> DataFrame:
     return ledger.branches.join(acc, "branch_id")
 
 
-def branch_ranking(ledger: Ledger) -> DataFrame:
+def branch_ranking(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per branch with transactions (alert fan-out): count, amount, active accounts, alerts."""
+    f = fan(fanout)
     j = _branch_accounts(ledger).join(account_facts(ledger), "account_id")
     return (j.groupBy("branch_id", "branch_name", "city")
-            .agg(F.sum("tx_rows_fan").cast("long").alias("tx_volume"),
-                 _dec(F.sum("amount_fan")).alias("total_amount"),
+            .agg(F.sum(f["rows"]).cast("long").alias("tx_volume"),
+                 _dec(F.sum(f["amount"])).alias("total_amount"),
                  F.countDistinct("account_id").alias("active_accounts"),
                  F.sum("alerts").cast("long").alias("alert_count"))
             .select("branch_name", "city", "tx_volume", "total_amount", "active_accounts",
@@ -195,15 +199,16 @@ GROUP BY b.branch_id, b.branch_name, b.city
 """
 
 
-def branch_compliance_kpis(ledger: Ledger) -> DataFrame:
+def branch_compliance_kpis(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per branch with an account (alert fan-out): transactions, alerts, alert rate,
     failures and volume; zeros without transactions."""
+    f = fan(fanout)
     j = _branch_accounts(ledger).join(account_facts(ledger), "account_id", "left")
     g = (j.groupBy("branch_id", "branch_name", "city", "state")
-         .agg(F.coalesce(F.sum("tx_rows_fan"), F.lit(0)).cast("long").alias("tx_volume"),
+         .agg(F.coalesce(F.sum(f["rows"]), F.lit(0)).cast("long").alias("tx_volume"),
               F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alert_volume"),
-              F.coalesce(F.sum("failed_fan"), F.lit(0)).cast("long").alias("failed_tx"),
-              _dec(F.coalesce(F.sum("amount_fan"), F.lit(0))).alias("total_volume_usd")))
+              F.coalesce(F.sum(f["failed"]), F.lit(0)).cast("long").alias("failed_tx"),
+              _dec(F.coalesce(F.sum(f["amount"]), F.lit(0))).alias("total_volume_usd")))
     return g.select("branch_name", "city", "state", "tx_volume", "alert_volume",
                     pct("alert_volume", "tx_volume", 3, zero=0.0).alias("flag_rate_pct"),
                     "failed_tx", "total_volume_usd")
@@ -460,13 +465,14 @@ FROM alerts GROUP BY rule_id, risk_level, status, analyst_assigned
 
 
 # --------------------------------------------------------------------------- customer_transaction_summary
-def customer_transaction_summary(ledger: Ledger) -> DataFrame:
+def customer_transaction_summary(ledger: Ledger, fanout: bool = True) -> DataFrame:
     """Per customer with alert fan-out: transactions, lifetime volume, mean spend,
     last transaction time and alerts raised."""
+    f = fan(fanout)
     g = (_segment_fanout(ledger)
          .groupBy("customer_id")
-         .agg(F.coalesce(F.sum("tx_rows_fan"), F.lit(0)).cast("long").alias("Transaction_Count"),
-              _dec(F.sum("amount_fan")).alias("Life_Time_Volume"),
+         .agg(F.coalesce(F.sum(f["rows"]), F.lit(0)).cast("long").alias("Transaction_Count"),
+              _dec(F.sum(f["amount"])).alias("Life_Time_Volume"),
               F.max("last_ts").alias("Last_Transaction_Date"),
               F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("Compliance_Flags_Raised")))
     c = ledger.customers.select("customer_id", full_name().alias("Customer_Name"),

@@ -161,3 +161,13 @@ def test_queue_limit_keeps_first_positions(spark):
     fl = [flag(i, f"T{i}", risk_score=s) for i, s in enumerate([50, 90, None, 70])]
     q = dashboards.investigation_queue(ledger(spark, flags=fl), limit=2).orderBy("queue_position").collect()
     assert [(r.risk_score, r.queue_position) for r in q] == [(90, 1), (70, 2)]
+
+
+def test_fan_out_can_be_switched_off(spark):
+    led = base(spark)
+    r = views.segment_analysis(led, fanout=False).first()
+    assert (r.transaction_count, r.total_volume, r.risk_flags_count, r.flag_rate_pct) == \
+        (2, Decimal("150.00"), 3, 150.0)
+    total = led.tx.agg(F.sum("amount")).first()[0]
+    assert views.segment_profitability(led, fanout=False).first().total_volume == total
+    assert views.customer_transaction_summary(led, fanout=False).first().Transaction_Count == 2
