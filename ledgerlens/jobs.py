@@ -19,253 +19,339 @@ from ledgerlens.streaming import alerts as stream_alerts
 from ledgerlens.streaming import operations as stream_ops
 from ledgerlens.streaming.common import table_stream
 
+
 # ---------------------------------------------------------------------- monitoring
 
+
 def monitor_rapid_velocity(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.monitor_rapid_velocity(Ledger.load(spark, root))
 
+
 def monitor_excessive_failures(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.monitor_excessive_failures(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- screening
 
+
 def screening_row_rule_hits(spark: SparkSession, root: str) -> DataFrame:
     return screening.screening_row_rule_hits(Ledger.load(spark, root))
 
+
 def screen_structuring(spark: SparkSession, root: str) -> DataFrame:
     return screening.screen_structuring(Ledger.load(spark, root))
 
+
 def screen_daily_frequency(spark: SparkSession, root: str) -> DataFrame:
     return screening.screen_daily_frequency(Ledger.load(spark, root))
 
+
 def screen_failure_burst(spark: SparkSession, root: str) -> DataFrame:
     return screening.screen_failure_burst(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- enrich
 
+
 def derive_transaction_fields(spark: SparkSession, root: str) -> DataFrame:
     return enrich.derive_transaction_fields(Ledger.load(spark, root))
 
+
 def attach_account_context(spark: SparkSession, root: str) -> DataFrame:
     return enrich.attach_account_context(Ledger.load(spark, root))
 
+
 def preflag_transactions(spark: SparkSession, root: str) -> DataFrame:
     return enrich.preflag_transactions(Ledger.load(spark, root))
 
+
 def annotate_transactions(spark: SparkSession, root: str) -> DataFrame:
     return enrich.annotate_transactions(Ledger.load(spark, root))
 
+
 def mark_flagged_transactions(spark: SparkSession, root: str) -> DataFrame:
     return enrich.mark_flagged_transactions(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- quality
 
+
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_counts(Ledger.load(spark, root))
 
+
 def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_key_counts(Ledger.load(spark, root))
 
+
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_counts(Ledger.load(spark, root))
 
+
 def business_rule_warnings(spark: SparkSession, root: str) -> DataFrame:
     return quality.business_rule_warnings(Ledger.load(spark, root))
 
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.constraint_violations(Ledger.load(spark, root))
 
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_gate(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- views
 
+
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     return views.customer_profile(Ledger.load(spark, root))
 
+
 def risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     return views.risk_alerts(Ledger.load(spark, root))
 
+
 def daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return views.daily_stats(Ledger.load(spark, root))
 
+
 def segment_profitability(spark: SparkSession, root: str) -> DataFrame:
     return views.segment_profitability(Ledger.load(spark, root))
 
+
 def branch_ranking(spark: SparkSession, root: str) -> DataFrame:
     return views.branch_ranking(Ledger.load(spark, root))
 
+
 def peak_hours(spark: SparkSession, root: str) -> DataFrame:
     return views.peak_hours(Ledger.load(spark, root))
 
+
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
     return views.alert_summary(Ledger.load(spark, root))
 
+
 def channel_usage(spark: SparkSession, root: str) -> DataFrame:
     return views.channel_usage(Ledger.load(spark, root))
 
+
 def top_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
     return views.top_merchant_categories(Ledger.load(spark, root))
 
+
 def daily_alert_trends(spark: SparkSession, root: str) -> DataFrame:
     return views.daily_alert_trends(Ledger.load(spark, root))
 
+
 def global_kpis(spark: SparkSession, root: str) -> DataFrame:
     return views.global_kpis(Ledger.load(spark, root))
 
+
 def customer_risk_kpis(spark: SparkSession, root: str) -> DataFrame:
     return views.customer_risk_kpis(Ledger.load(spark, root))
 
+
 def branch_compliance_kpis(spark: SparkSession, root: str) -> DataFrame:
     return views.branch_compliance_kpis(Ledger.load(spark, root))
 
+
 def segment_analysis(spark: SparkSession, root: str) -> DataFrame:
     return views.segment_analysis(Ledger.load(spark, root))
 
+
 def branch_performance(spark: SparkSession, root: str) -> DataFrame:
     return views.branch_performance(Ledger.load(spark, root))
 
+
 def suspicious_activity(spark: SparkSession, root: str) -> DataFrame:
     return views.suspicious_activity(Ledger.load(spark, root))
 
+
 def customer_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
     return views.customer_transaction_summary(Ledger.load(spark, root))
 
+
 def failure_analysis(spark: SparkSession, root: str) -> DataFrame:
     return views.failure_analysis(Ledger.load(spark, root))
 
+
 def monthly_alert_trends(spark: SparkSession, root: str) -> DataFrame:
     return views.monthly_alert_trends(Ledger.load(spark, root))
 
+
 def daily_operations(spark: SparkSession, root: str) -> DataFrame:
     return views.daily_operations(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- measures
 
+
 def volume_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.volume_measures(Ledger.load(spark, root))
 
+
 def active_accounts_measure(spark: SparkSession, root: str) -> DataFrame:
     return measures.active_accounts_measure(Ledger.load(spark, root))
 
+
 def success_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.success_measures(Ledger.load(spark, root))
 
+
 def failure_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.failure_measures(Ledger.load(spark, root))
 
+
 def alert_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.alert_measures(Ledger.load(spark, root))
 
+
 def critical_alerts_measure(spark: SparkSession, root: str) -> DataFrame:
     return measures.critical_alerts_measure(Ledger.load(spark, root))
 
+
 def branch_activity_rank(spark: SparkSession, root: str) -> DataFrame:
     return measures.branch_activity_rank(Ledger.load(spark, root))
 
+
 def alert_mom_growth(spark: SparkSession, root: str) -> DataFrame:
     return measures.alert_mom_growth(Ledger.load(spark, root))
 
+
 def volume_ytd(spark: SparkSession, root: str) -> DataFrame:
     return measures.volume_ytd(Ledger.load(spark, root))
 
+
 def ledger_calendar(spark: SparkSession, root: str) -> DataFrame:
     return measures.ledger_calendar(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- insights
 
+
 def alert_status_insight(spark: SparkSession, root: str) -> DataFrame:
     return insights.alert_status_insight(Ledger.load(spark, root))
 
+
 def throughput_insight(spark: SparkSession, root: str) -> DataFrame:
     return insights.throughput_insight(Ledger.load(spark, root))
 
+
 def service_health_insight(spark: SparkSession, root: str) -> DataFrame:
     return insights.service_health_insight(Ledger.load(spark, root))
 
+
 def riskiest_segment_insight(spark: SparkSession, root: str) -> DataFrame:
     return insights.riskiest_segment_insight(Ledger.load(spark, root))
 
+
 def executive_insights(spark: SparkSession, root: str) -> DataFrame:
     return insights.executive_insights(Ledger.load(spark, root))
 
+
 # ---------------------------------------------------------------------- dashboards
 
+
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.executive_kpis(Ledger.load(spark, root))
 
+
 def monthly_volume_success(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.monthly_volume_success(Ledger.load(spark, root))
 
+
 def geo_volume_risk(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.geo_volume_risk(Ledger.load(spark, root))
 
+
 def alert_sparkline(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.alert_sparkline(Ledger.load(spark, root))
 
+
 def kpi_yoy(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.kpi_yoy(Ledger.load(spark, root))
 
+
 def operations_kpis(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.operations_kpis(Ledger.load(spark, root))
 
+
 def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.weekday_hour_heatmap(Ledger.load(spark, root))
 
+
 def failure_reason_mix(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.failure_reason_mix(Ledger.load(spark, root))
 
+
 def channel_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.channel_daily_volume(Ledger.load(spark, root))
 
+
 def compliance_kpis(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.compliance_kpis(Ledger.load(spark, root))
 
+
 def rule_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.rule_breakdown(Ledger.load(spark, root))
 
+
 def segment_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.segment_risk_exposure(Ledger.load(spark, root))
 
+
 def investigation_queue(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.investigation_queue(Ledger.load(spark, root))
 
+
 def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.customer_kpis(Ledger.load(spark, root))
 
+
 def segment_growth(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.segment_growth(Ledger.load(spark, root))
 
+
 def customer_value_map(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.customer_value_map(Ledger.load(spark, root))
 
+
 def category_spend(spark: SparkSession, root: str) -> DataFrame:
     return views.category_spend(Ledger.load(spark, root))
 
+
 def demographic_slices(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.demographic_slices(Ledger.load(spark, root))
 
+
 def volume_surge(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.volume_surge(Ledger.load(spark, root))
 
+
 def weekend_channel_shift(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.weekend_channel_shift(Ledger.load(spark, root))
 
+
 def recent_alert_spike(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.recent_alert_spike(Ledger.load(spark, root))
 
+
 def dormant_reactivation(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.dormant_reactivation(Ledger.load(spark, root))
 
+
 def branch_share(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.branch_share(Ledger.load(spark, root))
 
+
 def peak_deposit_change(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.peak_deposit_change(Ledger.load(spark, root))
 
+
 def channel_sla_breach(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.channel_sla_breach(Ledger.load(spark, root))
 
+
 def insufficient_funds_trend(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.insufficient_funds_trend(Ledger.load(spark, root))
 
