@@ -151,3 +151,33 @@ def test_findings_agree_with_separate_checks(spark):
     for r in quality.business_rule_warnings(ledger).collect():
         want[("bank_transactions", r.check_name, None)] = (r.severity, r.violations)
     assert got == want
+
+
+def test_constraint_violation_counts_match_duckdb(spark):
+    """Each reported count, recounted in DuckDB one check at a time."""
+    from ledgerlens.schema import DOMAINS, FOREIGN_KEYS, MAX_LENGTHS, RANGES
+
+    root = data_dir("odd")
+    con = oracle.duck(root)
+    got = quality.constraint_violations(Ledger.load(spark, root)).collect()
+    assert got
+    fks = {(c, cc): (p, pc) for c, cc, p, pc, _ in FOREIGN_KEYS}
+    for r in got:
+        t, c = r.table_name, r.column_name
+        if r.check_name == "not_null":
+            sql = f"SELECT count(*) FROM {t} WHERE {c} IS NULL"
+        elif r.check_name == "domain":
+            values = ", ".join(f"'{v}'" for v in DOMAINS[(t, c)])
+            sql = f"SELECT count(*) FROM {t} WHERE {c} NOT IN ({values})"
+        elif r.check_name == "range":
+            lo, hi = RANGES[(t, c)]
+            sql = f"SELECT count(*) FROM {t} WHERE {c} NOT BETWEEN {lo} AND {hi}"
+        elif r.check_name == "max_length":
+            sql = f"SELECT count(*) FROM {t} WHERE length({c}) > {MAX_LENGTHS[t][c]}"
+        elif r.check_name == "unique":
+            sql = f"SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c})"
+        else:
+            p, pc = fks[(t, c)]
+            sql = (f"SELECT count(*) FROM {t} x WHERE x.{c} IS NOT NULL AND x.{c} NOT IN "
+                   f"(SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)")
+        assert r.violations == con.sql(sql).fetchall()[0][0], (t, r.check_name, c)
