@@ -40,11 +40,13 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write to when the caller gives no path.
 
-    Jobs that must write intermediate or output tables without a path given
-    by the caller put them below this folder.  It must be set on the session
-    (a shared file system on a cluster); there is no local fallback.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  When neither is set, the session's table warehouse
+    (``spark.sql.warehouse.dir``, the shared location of managed tables) is
+    used, and the context's checkpoint folder is set below it so that
+    ``checkpoint()`` works too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
@@ -52,7 +54,9 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(path)
     path = path or sc_dir
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/ledgerlens"
+        spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")
     return path.rstrip("/")
 
 

@@ -20,8 +20,10 @@ def spark():
 
     s = build_session("local[*]", "ledgerlens-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
+    # Use the session's checkpoint folder; make a scratch one only when unset.
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        configured = s.conf.get("spark.checkpoint.dir", None)
+        s.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
     s.stop()
 
