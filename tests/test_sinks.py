@@ -182,3 +182,16 @@ def test_reconcile_counts_after_load(spark, scratch):
     assert len(rows) == 5 and all(r.matched for r in rows)
     other = loading.reconcile_counts(spark, data_dir("sf0.01"), target).collect()
     assert not any(r.matched for r in other if r.table_name == "bank_transactions")
+
+
+def test_ledger_csv_files_are_in_time_order(spark, scratch):
+    import csv
+    ledger = Ledger.load(spark, data_dir(SRC))
+    exports.export_ledger_csv(ledger, scratch)
+    folder = os.path.join(scratch, "bank_transactions")
+    keys = []
+    for name in sorted(f for f in os.listdir(folder) if f.endswith(".csv")):
+        with open(os.path.join(folder, name), newline="") as fh:
+            keys += [(r["transaction_timestamp"], r["transaction_id"]) for r in csv.DictReader(fh)]
+    assert len(keys) == ledger.transactions_raw.count()
+    assert keys == sorted(keys)
