@@ -195,3 +195,11 @@ def test_ledger_csv_files_are_in_time_order(spark, scratch):
             keys += [(r["transaction_timestamp"], r["transaction_id"]) for r in csv.DictReader(fh)]
     assert len(keys) == ledger.transactions_raw.count()
     assert keys == sorted(keys)
+
+
+def test_feed_ingest_on_dirty_tables(spark, scratch):
+    root = data_dir("odd")
+    feed, accts, tx = (read_table(spark, root, t) for t in ("transaction_feed", "accounts", "bank_transactions"))
+    got = loading.ingest_transaction_feed(feed, accts, tx, os.path.join(scratch, "w"),
+                                          os.path.join(scratch, "appended"))
+    assert not oracle.diff(got, oracle.duck(root), FEED_SQL)
