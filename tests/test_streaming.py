@@ -127,3 +127,13 @@ def test_feed_quarantine_each_line_once(spark, scratch, con):
     got = operations.read_quarantine(spark, out)
     assert got.count() > 0
     assert not oracle.diff(got, con, QUARANTINE_SQL)
+
+
+def test_row_rule_alerts_on_dirty_tables(spark, scratch):
+    from conftest import resolved_odd_dir
+    root = resolved_odd_dir()
+    store, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    run_in_two_steps(spark, root, scratch, "bank_transactions", "created_at",
+                     lambda s: alerts.start_row_rule_alerts(s, store, ckpt))
+    got = alerts.read_row_rule_alerts(spark, store)
+    assert not oracle.diff(got, oracle.duck(root), ROW_RULES_SQL)
