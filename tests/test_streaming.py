@@ -137,3 +137,12 @@ def test_row_rule_alerts_on_dirty_tables(spark, scratch):
                      lambda s: alerts.start_row_rule_alerts(s, store, ckpt))
     got = alerts.read_row_rule_alerts(spark, store)
     assert not oracle.diff(got, oracle.duck(root), ROW_RULES_SQL)
+
+
+def test_daily_operations_stream_on_dirty_tables(spark, scratch):
+    from conftest import resolved_odd_dir
+    root = resolved_odd_dir()
+    store, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    run_in_two_steps(spark, root, scratch, "bank_transactions", "created_at",
+                     lambda s: operations.start_daily_operations(s, store, ckpt))
+    assert not oracle.diff(operations.read_daily_operations(spark, store), oracle.duck(root), DAILY_SQL)
