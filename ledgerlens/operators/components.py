@@ -1,12 +1,13 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex repeatedly takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label.  Labels are vertex ids, so the final label of a component is its
-smallest vertex.  Each round is a join and a ``min`` aggregate (combined
-map-side, so a hub vertex does not overload one task); the loop on the
-driver only reads one number per round (labels changed).  Lineage is cut
-with ``checkpoint()`` into the session's checkpoint folder every few rounds.
+Random contraction: in every round each vertex moves onto the neighbour (or
+itself) that comes first in an order drawn anew for the round, and the edges
+between the vertices that are left form the next, smaller graph.  The expected
+number of vertices falls by a constant factor a round whatever the graph looks
+like, so rounds grow with the logarithm of its size: a chain of a million links
+needs some twenty to thirty.  Each round is a ``min`` aggregate, combined before the shuffle so
+that a hub does not overload one task, and joins; the driver only learns
+whether any edge is left.  Afterwards the moves are followed backwards.
 """
 
 from __future__ import annotations
@@ -17,30 +18,30 @@ from pyspark.sql import functions as F
 from ledgerlens.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """(vertex, component) for every vertex that appears in an edge; the
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(vertex, component) for every vertex that has an edge to another one; the
     component is the smallest vertex id of its connected group."""
     shared_dir(edges.sparkSession)  # checkpoint() below needs the shared folder
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-                 .withColumnRenamed("a", "v")
-    for i in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("v", "b").withColumnRenamed("label", "nl"), "b")
-                  .groupBy("a").agg(F.min("nl").alias("nl")).withColumnRenamed("a", "v"))
-        merged = (labels.join(spread, "v", "left")
-                  .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (merged.alias("m").join(merged.alias("p"), F.col("m.label") == F.col("p.v"), "left")
-                  .select(F.col("m.v").alias("v"),
-                          F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = (jumped.alias("n").join(labels.alias("o"), "v")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    one_way = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b")
+    left = one_way.union(one_way.select("b", "a")).distinct().checkpoint()
+    moves = []
+    while not left.isEmpty():
+        turn = F.lit(len(moves))
+        order = F.min(F.struct(F.xxhash64("b", turn), F.col("b"))).alias("near")
+        own = F.struct(F.xxhash64("a", turn), F.col("a"))
+        move = (left.groupBy("a").agg(order)
+                .select("a", F.when(F.col("near.b").isNull() | (own < F.col("near")), F.col("a"))
+                        .otherwise(F.col("near.b")).alias("to")).checkpoint())
+        moves.append(move)
+        left = (left.join(move.withColumnRenamed("to", "x"), "a")
+                .join(move.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
+                .where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint())
+    if not moves:
+        return left.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    ends = moves.pop()
+    while moves:
+        later = ends.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        ends = (moves.pop().join(later, "to", "left")
+                .select("a", F.coalesce("end", "to").alias("to")).checkpoint())
+    least = ends.groupBy("to").agg(F.min("a").alias("component"))
+    return ends.join(least, "to").select(F.col("a").alias("vertex"), "component")
