@@ -164,11 +164,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     owned = named.join(owner, "digest")
     copies = owned.where("doc_id > owner").select("doc_id", "version", F.lit(True).alias("whole"),
                                                  F.lit(None).cast("array<int>").alias("places"))
-    names = owned.where("doc_id = owner").select("doc_id", "version", F.explode("names").alias("name"))
+    originals = owned.where("doc_id = owner")
+    names = originals.select("doc_id", F.explode("names").alias("name"))
     shared = (names.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("name"))
-    suspects = (names.join(shared, "name", "left_semi").groupBy("doc_id", "version")
-                .agg(F.collect_set("name").alias("names")))
+    suspects = (names.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+                .join(originals.select("doc_id", "version").distinct(), "doc_id"))
     windows = rows.join(suspects, ["doc_id", "version"], "left").mapInArrow(
         _open_windows(size), "one long, two long, doc_id long, version long, known boolean, places array<int>")
     earliest = F.min("doc_id").over(Window.partitionBy("one", "two"))
