@@ -31,6 +31,8 @@ from ledgerlens.operators.components import connected_components
 SHINGLE = 5
 #: Sets up to 2 ** SINGLES shingles have a part of its own for every shingle.
 SINGLES = 6
+#: 64-bit words of the sketch that rules out pairs before their shingles are compared.
+ODD_WORDS = 16
 _BAND, _SHORT = np.uint64(0x9FB21C651E98DF25), np.uint64(0x3C79AC492BA7B653)
 
 
@@ -145,10 +147,33 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document's shingles, and whether it has an odd number in each of 1024 classes."""
     for batch in small_batches(batches):
+        n = batch.num_rows
         shingles, row = shingle_sets(Words(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _as_lists(shingles, row, batch.num_rows)],
-                                         ["doc_id", "shingles"])
+        place = row * (64 * ODD_WORDS) + (shingles % np.uint64(64 * ODD_WORDS)).astype(np.int64)
+        odd = np.packbits((np.bincount(place, minlength=n * 64 * ODD_WORDS) & 1).astype(np.uint8))
+        odd = odd.view(np.int64).reshape(n, ODD_WORDS)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(np.bincount(row, minlength=n)), _as_lists(shingles, row, n),
+             *(pa.array(odd[:, i].copy()) for i in range(ODD_WORDS))],
+            ["doc_id", "size", "shingles", *(f"odd{i}" for i in range(ODD_WORDS))])
+
+
+def _sketches(sets: DataFrame, prefix: str) -> DataFrame:
+    names = ["doc_id", "size", *(f"odd{i}" for i in range(ODD_WORDS))]
+    return sets.select(*[F.col(c).alias(f"{prefix}_{c}") for c in names])
+
+
+def _may_be_similar(one: str, two: str) -> Column:
+    """Whether the sketches of two sets leave room for a similarity of 0.8.
+
+    A class with an odd number in one set and an even one in the other holds a
+    shingle in which they differ, and they may differ in a ninth of their sizes' sum.
+    """
+    apart = sum((F.bit_count(F.col(f"{one}_odd{i}").bitwiseXOR(F.col(f"{two}_odd{i}"))) for i in range(1, ODD_WORDS)),
+                F.bit_count(F.col(f"{one}_odd0").bitwiseXOR(F.col(f"{two}_odd0"))))
+    return 9 * apart <= F.col(f"{one}_size") + F.col(f"{two}_size")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -167,12 +192,14 @@ def _pair(x: str, y: str) -> list[Column]:
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Enough similar pairs to connect every group of linked documents.
 
-    First all documents of a signature are compared with one of them.  Documents
-    that this connects need no comparison with each other any more.  While that
-    settles most of the work it is repeated with other choices; then every pair
-    is compared that shares a signature and is not connected yet.
+    First all documents of a signature are compared with one of them, which
+    connects most of what belongs together; then, while that pays, with another
+    one.  Connected documents need no comparison any more.  In the end every pair
+    is compared that shares a signature and is not connected yet, by sketches
+    inside the join and by shingles where those leave room.
     """
-    links, turn = None, 0
+    one, two = _sketches(sets, "x"), _sketches(sets, "y")
+    links, turn, before = None, 0, float("inf")
     grouped = members.withColumn("group", F.col("doc_id"))
     while True:
         order = F.col("doc_id") if turn == 0 else F.xxhash64("group", F.lit(turn))
@@ -180,24 +207,30 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
             F.min(F.struct(order.alias("order"), "doc_id", "group")).alias("one"))
         pairs = (grouped.join(chosen, "signature").where("group <> one.group")
                  .select(*_pair("doc_id", "one.doc_id")).distinct())
-        found = stored(_similar(pairs, sets), "similar_pairs")
+        near = (pairs.join(one, F.col("a") == F.col("x_doc_id")).join(two, F.col("b") == F.col("y_doc_id"))
+                .where(_may_be_similar("x", "y")).select("a", "b"))
+        found = stored(_similar(near, sets), "similar_pairs")
         links = found if links is None else links.union(found)
-        groups = connected_components(links, "a", "b")
-        grouped = stored(members.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-                         .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("group")),
-                         "signature_groups")
-        sizes = grouped.groupBy("signature", "group").count()
-        open_pairs = sizes.groupBy("signature").agg(
+        groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "doc_id")
+        labelled = members.join(groups, "doc_id", "left").select(
+            "signature", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+        split = (labelled.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("signature"))
+        grouped = stored(labelled.join(split, "signature"), "open_signatures")
+        inside = grouped.groupBy("signature", "group").count().groupBy("signature").agg(
             F.sum("count").alias("n"), F.sum(F.col("count").cast("double") ** 2).alias("inside"))
-        cross, rows = open_pairs.where("n * double(n) > inside").agg(
-            F.sum((F.col("n").cast("double") ** 2 - F.col("inside")) / 2), F.sum("n")).first()
-        if not cross:
+        open_pairs = inside.agg(F.sum((F.col("n").cast("double") ** 2 - F.col("inside")) / 2)).first()[0]
+        if not open_pairs:
             return links
         turn += 1
-        if cross <= 4 * rows or found.isEmpty():
+        if open_pairs > before / 2:
             break
-    other = grouped.select("signature", F.col("doc_id").alias("other"), F.col("group").alias("its"))
-    rest = (grouped.join(other, "signature").where("group < its")
+        before = open_pairs
+    mine = grouped.join(one, F.col("doc_id") == F.col("x_doc_id"))
+    other = grouped.select(F.col("signature").alias("its_signature"), F.col("doc_id").alias("other"),
+                           F.col("group").alias("its")).join(two, F.col("other") == F.col("y_doc_id"))
+    rest = (mine.join(other, (F.col("signature") == F.col("its_signature")) & (F.col("group") < F.col("its"))
+                      & _may_be_similar("x", "y"))
             .select(*_pair("doc_id", "other")).distinct())
     return links.union(stored(_similar(rest, sets), "similar_pairs"))
 
@@ -236,8 +269,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = shared.join(hopeful, ["doc_id", "parity"]).select("signature", "doc_id").distinct()
     crowd = members.groupBy("signature").count().where("count > 1").select("signature")
     members = stored(members.join(crowd, "signature"), "signature_members")
+    odd = ", ".join(f"odd{i} long" for i in range(ODD_WORDS))
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id")
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+                  .mapInArrow(_sets, f"doc_id long, size long, shingles array<long>, {odd}"), "shingle_sets")
     groups = connected_components(_links(members, sets), "a", "b")
     groups = groups.select(F.col("vertex").alias("owner"), "component")
     return (described.join(owner, same, "left").join(groups, "owner", "left")
