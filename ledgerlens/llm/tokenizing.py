@@ -11,56 +11,50 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Units that a worker remembers; then it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 1_500_000
 #: Python counts these as white space, the library does not: texts with them go to it whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _UNIT = re.compile(r"\s*\S+|\s+")
 _WORKER: dict[tuple, UnitReader] = {}
 
 
-class UnitReader:
-    """Maps texts to the answers of their units.
+class UnitReader(dict):
+    """Maps units of texts to an answer drawn from their ids.
 
-    ``answer`` turns the ids of one unit into what is remembered, for example
+    ``answer`` turns the ids of a unit into what is remembered, for example
     their number or their bytes.
     """
 
     def __init__(self, path: str, answer: Callable[[list[int]], object]):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.library = Tokenizer.from_file(path)
         self.answer = answer
-        self.known: dict[str, object] = {}
 
-    def whole(self, text: str) -> object:
-        return self.answer(self.library.encode(text, add_special_tokens=False).ids)
+    def __missing__(self, unit: str) -> object:
+        found = self.answer(self.library.encode_batch_fast([unit], add_special_tokens=False)[0].ids)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[unit] = found
+        return found
 
     @staticmethod
     def odd(text: str) -> bool:
         """Whether a text has to go to the library whole."""
         return _ODD_SPACE.search(text) is not None
 
-    def units(self, text: str) -> list[object]:
+    def units(self, text: str) -> Iterator[object]:
         """Answers for the units of a text, in order."""
         if self.odd(text):
-            return [self.whole(text)]
-        units = _UNIT.findall(text)
-        found = list(map(self.known.get, units))
-        if None in found:
-            new = list({u for u, a in zip(units, found) if a is None})
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(units))
-            encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, [self.answer(e.ids) for e in encoded]))
-            found = list(map(self.known.__getitem__, units))
-        return found
+            return iter([self.answer(self.library.encode(text, add_special_tokens=False).ids)])
+        return map(self.__getitem__, _UNIT.findall(text))
 
 
 def reader(path: str, answer: Callable[[list[int]], object]) -> UnitReader:
@@ -73,7 +67,7 @@ def reader(path: str, answer: Callable[[list[int]], object]) -> UnitReader:
 
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -106,7 +106,7 @@ def fit(examples: list[tuple[int, str, int]], toxic_rate: float, max_terms: int
 
     ``toxic_rate`` is the share of toxic documents among all, which the sample
     need not have.  A term is used if it is in at least one in fifty of the toxic or the clean
-    examples, and ten times as common there as in the others.
+    examples, ten times as common there as in the others, and too often for chance.
     """
     examples = sorted(examples)
     toxic = np.array([e[2] for e in examples], dtype=np.float64)
@@ -114,11 +114,13 @@ def fit(examples: list[tuple[int, str, int]], toxic_rate: float, max_terms: int
     for _, text, label in examples:
         seen[label].update({t for w in set(_TERM.findall((text or "").lower())) for t in terms_of(w)})
     sizes = [max(1.0, float((toxic == label).sum())) for label in (0, 1)]
+    # among so many terms, some differ this much by chance alone
+    chance = 5 + np.log(1 + len(seen[0].keys() | seen[1].keys()))
     strength = {}
     for label in (0, 1):
         for term, n in seen[label].items():
             here, there = n / sizes[label], (seen[1 - label][term] + 0.5) / sizes[1 - label]
-            if n >= 3 and here >= 0.02 and here >= 10 * there:
+            if here >= 0.02 and here >= 10 * there and n * np.log(here / there) >= chance:
                 strength[term] = here * np.log(here / there)
     chosen = sorted(strength, key=lambda t: (-strength[t], t))[:max_terms]
     terms = {t: i for i, t in enumerate(chosen)}
@@ -132,7 +134,7 @@ def fit(examples: list[tuple[int, str, int]], toxic_rate: float, max_terms: int
         rows.append(_weigh(counts, rarity) if counts else None)
         if counts:
             weights[rows[-1][0], i] = rows[-1][1]
-    highest = weights.reshape(len(terms), -1, block).max(axis=2, initial=0)
+    highest = weights.reshape(len(terms), size // block, block).max(axis=2, initial=0)
     model = Model(terms, rarity, weights, highest, toxic, np.array([e[0] for e in examples], dtype=np.int64),
                   np.zeros(1), np.zeros(1), toxic_rate, block, neighbours)
     shares = np.array([-1.0 if r is None else _share(model, *nearest(model, *r, skip=i)) for i, r in enumerate(rows)])
