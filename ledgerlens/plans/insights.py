@@ -74,10 +74,12 @@ def service_health_insight(ledger: Ledger) -> DataFrame:
              .withColumn("rate", pct("f", "n")))
     g = daily.agg(F.max("transaction_date").alias("latest_day"),
                   F.max_by("rate", "transaction_date").alias("latest_error_rate"),
-                  F.avg("rate").alias("baseline_error_rate"), F.count("*").alias("_days"))
+                  F.avg("rate").alias("baseline_error_rate"), F.count("*").alias("_days"),
+                  # rates have two decimals, so sums of decimals compare exactly
+                  F.sum(F.col("rate").cast("decimal(12,4)")).alias("_sum"))
     return (g.filter(F.col("_days") > 0)
             .select("latest_day", "latest_error_rate", "baseline_error_rate",
-                    F.when(F.col("latest_error_rate") <= F.col("baseline_error_rate"), "Nominal")
+                    F.when(F.col("latest_error_rate").cast("decimal(12,4)") * F.col("_days") <= F.col("_sum"), "Nominal")
                     .otherwise("Attention Required").alias("status")))
 
 
@@ -86,9 +88,9 @@ SERVICE_HEALTH_INSIGHT_SQL = with_ctes(CURRENT_LEDGER_SQL) + f"""
                {pct_sql("count(*) FILTER (WHERE status = 'Failed')", "count(*)")} AS rate
         FROM ledger GROUP BY 1),
 g AS (SELECT max(d) AS latest_day, arg_max(rate, d) AS latest_error_rate, avg(rate) AS baseline_error_rate,
-             count(*) AS days FROM d)
+             count(*) AS days, sum(rate::DECIMAL(12,4)) AS total FROM d)
 SELECT latest_day, latest_error_rate, baseline_error_rate,
-       CASE WHEN latest_error_rate <= baseline_error_rate THEN 'Nominal' ELSE 'Attention Required' END AS status
+       CASE WHEN latest_error_rate::DECIMAL(12,4) * days <= total THEN 'Nominal' ELSE 'Attention Required' END AS status
 FROM g WHERE days > 0
 """
 

@@ -33,9 +33,15 @@ A_CTE = with_ctes(DISTINCT_ALERTS_SQL)
 
 def volume_measures(ledger: Ledger, where=None, by: str = "transaction_type") -> DataFrame:
     """Transaction count, volume and mean amount per ``by`` value plus a total row."""
-    g = (_filtered(ledger.tx, where).rollup(by)
-         .agg(F.grouping(by).alias("_g"), F.count("*").alias("total_transactions"),
-              money_sum("amount").alias("total_volume")))
+    tx = _filtered(ledger.tx, where)
+    g = (tx.rollup(by).agg(F.grouping(by).cast("int").alias("_g"), F.count("*").alias("total_transactions"),
+                           money_sum("amount").alias("total_volume")))
+    # an empty ledger has a total too
+    nothing = tx.sparkSession.range(1).select(
+        F.lit(None).cast(tx.schema[by].dataType).alias(by), F.lit(1).alias("_g"), F.lit(0).cast("long"),
+        F.lit(0).cast("decimal(28,2)"))
+    g = g.union(nothing).groupBy(by, "_g").agg(F.sum("total_transactions").alias("total_transactions"),
+                                               money_sum("total_volume").alias("total_volume"))
     return g.select(
         F.col(by), (F.col("_g") == 1).alias("is_total"), "total_transactions",
         F.coalesce(F.col("total_volume"), F.lit(0).cast("decimal(28,2)")).alias("total_volume"),

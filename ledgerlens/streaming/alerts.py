@@ -6,14 +6,10 @@ transaction_id keeps that version in the state store (partitioned by id,
 so no key is hot); each micro-batch's updated keys are turned into alerts
 and appended to the alert folder unless their flag_id is already there.
 
-Velocity bursts need neighbouring rows, which may arrive late.  Each
-micro-batch stores its new transactions, re-evaluates the burst condition
-only around them (the day before to the day after each new row, per
-account), and records any earlier hit per account.  Adding rows can only
-keep or advance an account's first burst, so the running minimum over
-batches equals the batch rule over the whole ledger.  Corrections of a
-transaction (re-sent ids) change amount or status, never time or account,
-so only the first arrival of an id enters the velocity store.
+Velocity bursts need neighbouring rows, which may arrive late, and a correction
+may move a row to another time or account.  Every version of a transaction is
+therefore stored.  A micro-batch judges anew all accounts that any version of its
+transactions names, and its verdict replaces their earlier one.
 """
 
 from __future__ import annotations
@@ -21,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.window import Window
 
 from ledgerlens.functions.rules import LARGE_AMOUNT, OFFSHORE_COUNTRIES
-from ledgerlens.operators.windows import interval
+from ledgerlens.operators.windows import first_burst
 from ledgerlens.sources.tables import current_transactions
-from ledgerlens.streaming.common import write_batch
+from ledgerlens.streaming.common import is_missing, latest_results, read_batches, write_batch
 
+VELOCITY_COLUMNS = ["transaction_id", "account_id", "transaction_timestamp", "created_at", "amount"]
 ROW_ALERT_COLUMNS = ["flag_id", "transaction_id", "account_id", "rule_id", "amount", "flagged_at"]
 
 
@@ -57,10 +53,11 @@ def start_row_rule_alerts(stream: DataFrame, alert_store: str, checkpoint: str):
         spark = batch.sparkSession
         alerts = row_rule_alerts(batch)
         try:
-            held = spark.read.parquet(alert_store).filter(F.col("batch_id") < batch_id).select("flag_id")
+            held = spark.read.schema(alerts.schema).parquet(alert_store).filter(F.col("batch_id") < batch_id).select("flag_id")
             alerts = alerts.join(held, "flag_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
         write_batch(alerts.dropDuplicates(["flag_id"]), alert_store, batch_id)
 
     return (first_arrivals(stream).writeStream.outputMode("update").foreachBatch(sink)
@@ -72,66 +69,26 @@ def read_row_rule_alerts(spark: SparkSession, alert_store: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- velocity
-def _burst_hits(rows: DataFrame, n: int, span_seconds: int) -> DataFrame:
-    """All rows r whose row n-1 places earlier on the account is within span."""
-    w = Window.partitionBy("account_id", "_day").orderBy("transaction_timestamp", "transaction_id")
-    prev = F.lag("transaction_timestamp", n - 1).over(w)
-    return rows.withColumn("_prev", prev).filter(
-        F.col("_prev") >= F.col("transaction_timestamp") - interval(span_seconds))
-
-
 def start_velocity_alerts(stream: DataFrame, store: str, checkpoint: str, n: int = 3,
                           span_seconds: int = 3600):
-    """Start the velocity stream.  ``store`` holds ``rows`` (first arrivals
-    with a known account) and ``hits`` (earliest hit per account per batch)."""
-    rows_store, hits_store = f"{store}/rows", f"{store}/hits"
-    span_days = span_seconds // 86400 + 1
+    """Start the velocity stream.  ``store`` holds ``versions`` (all rows) and
+    ``hits`` (the first burst of each account that a batch judged)."""
+    versions, hits = f"{store}/versions", f"{store}/hits"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = ["transaction_id", "account_id", "transaction_timestamp", "created_at", "amount"]
-        new = current_transactions(batch.select(*cols)).filter(F.col("account_id").isNotNull())
-        try:
-            known = spark.read.parquet(rows_store).filter(F.col("batch_id") < batch_id)
-            new = new.join(known.select("transaction_id"), "transaction_id", "left_anti")
-        except AnalysisException:
-            pass
-        day = F.to_date("transaction_timestamp")
-        new = new.select("transaction_id", "account_id", "transaction_timestamp",
-                         F.date_format(day, "yyyy-MM").alias("month"))
-        # The store is partitioned by month so later batches read only the
-        # months around their own rows.
-        (new.write.mode("overwrite").partitionBy("month")
-         .parquet(f"{rows_store}/batch_id={batch_id}"))
-        new = spark.read.parquet(f"{rows_store}/batch_id={batch_id}").withColumn("day", day)
-        # Days whose hits can change: the day of each new row and the days
-        # its span reaches; their context adds the span's days before them.
-        touched = new.select("account_id", F.explode(F.sequence(F.col("day"), F.date_add("day", span_days)))
-                             .alias("_day")).distinct()
-        context_days = touched.select("account_id", F.explode(F.sequence(
-            F.date_sub("_day", span_days), F.col("_day"))).alias("day"), "_day")
-        # A handful of months (bounded by the batch's time span).
-        months = [r[0] for r in context_days.select(F.date_format("day", "yyyy-MM")).distinct().collect()]
-        if not months:
-            write_batch(spark.createDataFrame([], "account_id string, transaction_timestamp timestamp_ntz, "
-                                                  "transaction_id string"), hits_store, batch_id)
-            return
-        stored = (spark.read.parquet(rows_store)
-                  .filter(F.col("month").isin(months) & (F.col("batch_id") <= batch_id))
-                  .select("transaction_id", "account_id", "transaction_timestamp", day.alias("day")))
-        rows = stored.join(context_days, ["account_id", "day"])
-        hits = _burst_hits(rows, n, span_seconds).filter(F.to_date("transaction_timestamp") == F.col("_day"))
-        first = hits.groupBy("account_id").agg(
-            F.min(F.struct("transaction_timestamp", "transaction_id")).alias("r"))
-        write_batch(first.select("account_id", "r.transaction_timestamp", "r.transaction_id"),
-                    hits_store, batch_id)
+        rows = batch.select(*VELOCITY_COLUMNS)
+        write_batch(rows, versions, batch_id)
+        stored = read_batches(batch.sparkSession, versions, rows.schema, batch_id)
+        ids = stored.filter(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+        accounts = (stored.join(ids, "transaction_id", "left_semi").select("account_id")
+                    .filter(F.col("account_id").isNotNull()).distinct())
+        current = current_transactions(stored).join(accounts, "account_id", "left_semi")
+        write_batch(accounts.join(first_burst(current, n, span_seconds), "account_id", "left"), hits, batch_id)
 
     return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
 
 
 def read_velocity_alerts(spark: SparkSession, store: str) -> DataFrame:
-    """Each account's first burst over all batches."""
-    hits = spark.read.parquet(f"{store}/hits")
-    return (hits.groupBy("account_id")
-            .agg(F.min(F.struct("transaction_timestamp", "transaction_id")).alias("r"))
-            .select("account_id", "r.transaction_id", F.col("r.transaction_timestamp").alias("alert_ts")))
+    """Each account's first burst after all batches."""
+    hits = spark.read.parquet(f"{store}/hits").select("account_id", "transaction_id", "transaction_timestamp", "batch_id")
+    return latest_results(hits, "account_id").withColumnRenamed("transaction_timestamp", "alert_ts")

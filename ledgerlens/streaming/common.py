@@ -10,8 +10,9 @@ one copy of its output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.schema import SCHEMAS
 
@@ -36,17 +37,25 @@ def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, store: str, schema: StructType | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """Rows of all stored batches (optionally only those before ``before``)."""
-    try:
-        reader = spark.read
-        df = reader.parquet(store)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.filter(df["batch_id"] < before)
-    return df
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_batches(spark: SparkSession, store: str, schema: StructType, upto: int) -> DataFrame:
+    """Rows of the stored batches up to one, with their ``batch_id``."""
+    return spark.read.schema(schema).parquet(store).filter(F.col("batch_id") <= upto)
+
+
+def latest_results(results: DataFrame, key: str) -> DataFrame:
+    """Each key's result from the last batch that judged it.
+
+    A batch that finds no result any more writes nulls, which drop out.
+    """
+    values = [c for c in results.columns if c not in (key, "batch_id")]
+    last = F.max_by(F.struct(*values), "batch_id").alias("r")
+    return (results.groupBy(key).agg(last).select(key, *[F.col(f"r.{c}").alias(c) for c in values])
+            .filter(F.col(values[0]).isNotNull()))
 
 
 def run_available(query_builder, checkpoint: str, trigger_once: bool = True):

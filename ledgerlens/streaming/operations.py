@@ -1,10 +1,9 @@
 """Streaming daily operations figures and feed quarantine.
 
-Daily figures: each micro-batch appends its rows (every version) to a
-version store partitioned by month of transaction_date, then recomputes
-only the months it touched from that store, current version per id, and
-replaces those months in the result table (dynamic partition overwrite).  A late
-correction therefore replaces its earlier version in every figure.
+Daily figures: every version of a transaction is stored.  A micro-batch
+recomputes the days that any version of its transactions names, from the
+current version of each id, and replaces those days' figures.  A late correction,
+also one that moves a row to another day, so replaces its earlier version everywhere.
 
 Feed quarantine is stateless: each landed line is checked once as it
 arrives and lines whose timestamp or amount cell does not parse go to a
@@ -20,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerlens.functions.exprs import count_if, money_sum
 from ledgerlens.plans.loading import parse_amount, parse_timestamp
 from ledgerlens.sources.tables import current_transactions
+from ledgerlens.streaming.common import is_missing, latest_results, read_batches, write_batch
 
 DAILY_COLUMNS = ["transaction_id", "account_id", "transaction_date", "amount", "status", "created_at"]
 
@@ -37,31 +37,22 @@ def start_daily_operations(stream: DataFrame, store: str, checkpoint: str):
     """Start the daily operations stream; results land in ``store/daily``."""
     versions, daily = f"{store}/versions", f"{store}/daily"
 
-    month = F.date_format("transaction_date", "yyyy-MM")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*DAILY_COLUMNS).withColumn("month", month).withColumn("batch_id", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "batch_id").parquet(versions))
-        # The touched months are a handful of strings (bounded by the calendar).
-        months = [r[0] for r in batch.select(month.alias("m")).distinct().collect()]
-        if not months:
-            return
-        stored = (spark.read.parquet(versions)
-                  .filter(F.col("month").isin(months) & (F.col("batch_id") <= batch_id)))
-        figures = daily_figures(stored.select(*DAILY_COLUMNS))
-        (figures.withColumn("month", F.date_format("operation_date", "yyyy-MM"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(daily))
+        rows = batch.select(*DAILY_COLUMNS)
+        write_batch(rows, versions, batch_id)
+        stored = read_batches(batch.sparkSession, versions, rows.schema, batch_id)
+        ids = stored.filter(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+        days = (stored.join(ids, "transaction_id", "left_semi")
+                .select(F.col("transaction_date").alias("operation_date")).distinct())
+        write_batch(days.join(daily_figures(stored), "operation_date", "left"), daily, batch_id)
 
     return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
 
 
 def read_daily_operations(spark: SparkSession, store: str) -> DataFrame:
-    d = spark.read.parquet(f"{store}/daily")
-    return d.select(F.col("operation_date").cast("date"), "daily_tx_count", "daily_volume",
-                    "successful_tx", "failed_tx", "active_accounts")
+    figures = spark.read.parquet(f"{store}/daily")
+    return latest_results(figures, "operation_date").select(
+        "operation_date", "daily_tx_count", "daily_volume", "successful_tx", "failed_tx", "active_accounts")
 
 
 def quarantine_lines(feed: DataFrame) -> DataFrame:
@@ -81,6 +72,8 @@ def start_feed_quarantine(stream: DataFrame, out: str, checkpoint: str):
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     try:
         return spark.read.parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error) and error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return spark.createDataFrame([], "source_file string, line_no bigint, bad_timestamp boolean, "
                                          "bad_amount boolean")

@@ -3,6 +3,7 @@ exact ones, connected components against union-find, the quality catalogue
 on planted defects, insights and the triage model."""
 
 import os
+import shutil
 from collections import Counter
 
 import duckdb
@@ -113,7 +114,7 @@ def test_quality_catalogue_finds_planted_defects(spark, scratch):
 def test_dataset_health_continues_past_missing_table(spark, scratch):
     src = data_dir("sf0.001")
     for t in ("branches", "customers"):
-        os.link(os.path.join(src, f"{t}.parquet"), os.path.join(scratch, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(scratch, f"{t}.parquet"))
     rows = {r.dataset_name: r for r in quality.dataset_health(spark, scratch).collect()}
     assert rows["branches"].status == "OK" and rows["branches"].row_count > 0
     assert rows["accounts"].status == "FAILED" and rows["accounts"].row_count is None
