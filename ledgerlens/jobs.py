@@ -491,3 +491,11 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_backlog_aging(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.alert_backlog_aging(Ledger.load(spark, root))
+
+
+def analyst_workload(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.analyst_workload(Ledger.load(spark, root))
+
+
+def currency_transaction_reports(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.currency_transaction_reports(Ledger.load(spark, root))

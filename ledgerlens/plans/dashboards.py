@@ -848,3 +848,58 @@ SELECT CASE WHEN age >= 91 THEN 'over 90 days' WHEN age >= 31 THEN '31-90 days'
        risk_level, count(*) AS open_alerts, CAST(sum(amount) AS DECIMAL(28,2)) AS open_amount
 FROM o GROUP BY ALL
 """
+
+
+def analyst_workload(ledger: Ledger) -> DataFrame:
+    """Open alerts per assigned analyst and risk level, with the whole days from the
+    oldest one to the latest flag time; alerts without an analyst are a group too."""
+    a = ledger.alerts
+    as_of = a.agg(F.max("flagged_at")).scalar()
+    closed = F.coalesce(F.col("status").isin("Cleared", "Reported to FinCEN"), F.lit(False))
+    return (a.filter(~closed).groupBy("analyst_assigned", "risk_level")
+            .agg(F.count("*").alias("open_alerts"), F.min("flagged_at").alias("_oldest"))
+            .select("analyst_assigned", "risk_level", "open_alerts",
+                    F.timestamp_diff("DAY", F.col("_oldest"), as_of).cast("int").alias("oldest_age_days")))
+
+
+ANALYST_WORKLOAD_SQL = A_CTE + """
+, m AS (SELECT max(flagged_at) AS as_of FROM alerts)
+SELECT analyst_assigned, risk_level, count(*) AS open_alerts,
+       CAST(floor((epoch_us(any_value(m.as_of)) - epoch_us(min(flagged_at))) / 86400000000) AS INTEGER) AS oldest_age_days
+FROM alerts, m WHERE status IS NULL OR status NOT IN ('Cleared', 'Reported to FinCEN')
+GROUP BY analyst_assigned, risk_level
+"""
+
+
+#: Cash of one day above this amount has to be reported.
+CASH_REPORT_LIMIT = 10000
+
+
+def currency_transaction_reports(ledger: Ledger) -> DataFrame:
+    """Customers and days whose cash in or cash out exceeds the reporting limit, added
+    up over all accounts of a customer so that splitting does not hide it."""
+    cash = ledger.tx.filter(((F.col("payment_method") == "Cash") | (F.col("transaction_type") == "ATM Withdrawal"))
+                            & ~F.coalesce(F.col("status") == "Failed", F.lit(False)))
+    owners = ledger.accounts.select("account_id", "customer_id").filter(F.col("customer_id").isNotNull())
+    deposit = F.coalesce(F.col("transaction_type") == "Deposit", F.lit(False))
+    # one row for each account and day first, so that a busy account is combined before the join
+    daily = cash.groupBy("account_id", "transaction_date").agg(
+        money_sum(F.when(deposit, F.col("amount")).otherwise(0)).alias("cash_in"),
+        money_sum(F.when(~deposit, F.col("amount")).otherwise(0)).alias("cash_out"), F.count("*").alias("n"))
+    return (daily.join(owners, "account_id").groupBy("customer_id", "transaction_date")
+            .agg(money_sum("cash_in").alias("cash_in"), money_sum("cash_out").alias("cash_out"),
+                 F.sum("n").alias("cash_transactions"), F.count("*").alias("accounts_used"))
+            .filter((F.col("cash_in") > CASH_REPORT_LIMIT) | (F.col("cash_out") > CASH_REPORT_LIMIT)))
+
+
+CURRENCY_TRANSACTION_REPORTS_SQL = with_ctes(CURRENT_LEDGER_SQL, DISTINCT_ACCOUNTS_SQL) + """
+SELECT a.customer_id, l.transaction_date,
+       CAST(coalesce(sum(l.amount) FILTER (WHERE l.transaction_type = 'Deposit'), 0) AS DECIMAL(28,2)) AS cash_in,
+       CAST(coalesce(sum(l.amount) FILTER (WHERE l.transaction_type IS DISTINCT FROM 'Deposit'), 0) AS DECIMAL(28,2))
+         AS cash_out,
+       count(*) AS cash_transactions, count(DISTINCT l.account_id) AS accounts_used
+FROM ledger l JOIN accts a USING (account_id)
+WHERE (l.payment_method = 'Cash' OR l.transaction_type = 'ATM Withdrawal')
+  AND l.status IS DISTINCT FROM 'Failed' AND a.customer_id IS NOT NULL
+GROUP BY 1, 2 HAVING cash_in > 10000 OR cash_out > 10000
+"""
