@@ -399,8 +399,12 @@ def monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Store new monitoring alerts and return every hit (stored before or not)."""
     ledger = Ledger.load(spark, root)
     rows = monitoring.monitor_alert_rows(monitoring.monitor_hits(ledger))
-    loading.append_alerts(rows, ledger.flags_raw, new_run_dir(spark, "alert_store"))
-    return rows.select(*monitoring.ALERT_COLUMNS)
+    # The rules run once: their hits are stored, then compared with the alert table.
+    found = new_run_dir(spark, "monitor_hits")
+    rows.write.parquet(found)
+    hits = spark.read.schema(rows.schema).parquet(found)
+    loading.append_alerts(hits, ledger.flags_raw, new_run_dir(spark, "alert_store"))
+    return hits.select(*monitoring.ALERT_COLUMNS)
 
 
 def screening_alerts(spark: SparkSession, root: str) -> DataFrame:
