@@ -4,19 +4,17 @@ A document is the set of its 5-word shingles.  Sets of similar size share a
 band, and each band cuts the domain of shingles into parts.  Two sets of
 similarity 0.8 differ in at most a quarter of their shingles, and a shingle in
 which they differ spoils one part only, so some parts hold the same shingles
-in both.  The signature of a set is one code for each part that it occupies.
+in both.  The signatures of a set are one code for each part that it occupies, up to
+a fixed number of parts: a long document needs no more of them than a short one.
 
-The guarantee also says how many signatures such a pair shares.  A document that
-has fewer signatures in common with others than that cannot have a partner and
-drops out, which rids the join of documents that merely share a passage.  What
-remains is compared exactly, shingle by shingle.
+Similar sets share several signatures.  A document that has fewer in common with
+others than that has no partner and drops out, which rids the join of documents
+that merely share a passage.  What remains is compared exactly, shingle by shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +29,18 @@ from ledgerlens.operators.components import connected_components
 SHINGLE = 5
 #: Sets up to 2 ** SINGLES shingles have a part of its own for every shingle.
 SINGLES = 6
+#: Larger sets have signatures for so many parts of the domain, the same ones throughout a band.
+#: Sets of similarity 0.8 agree in some 0.45 of them or more, so they share fewer than
+#: ``AGREEING`` with a chance of about 1 in 10 ** 12.
+COMPARED, AGREEING = 64, 4
 #: 64-bit words of the sketch that rules out pairs before their shingles are compared.
 ODD_WORDS = 16
 _BAND, _SHORT = np.uint64(0x9FB21C651E98DF25), np.uint64(0x3C79AC492BA7B653)
 
 
-@lru_cache(maxsize=64)
 def parts(band: int) -> int:
-    """Parts of a band of sets with up to 2 ** band shingles.
-
-    So many that a set occupies more parts than the quarter of its shingles that
-    a partner may spoil, by a margin of eight standard deviations.
-    """
-    size = 1 << band
-    n = size // 5
-    while True:
-        load = size / n
-        mean = n * (1 - exp(-load))
-        if mean - 8 * sqrt(n * exp(-load) * (1 - (1 + load) * exp(-load))) > size / 4 + 1:
-            return n
-        n += max(1, n // 50)
+    """Parts of a band of sets with up to 2 ** band shingles, so at most three in each on average."""
+    return max(COMPARED, (1 << band) // 3)
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +64,12 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(shingles: np.ndarray, row: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each part that each row occupies in its band, and the rows."""
+    """A code for each compared part that each row occupies in its band, and the rows."""
     count = np.array([0 if b <= SINGLES else parts(int(b)) for b in range(int(bands.max(initial=0)) + 1)],
                      dtype=np.uint64)[bands[row]]
     part = ((shingles >> np.uint64(32)) * count) >> np.uint64(32)  # ascends as the codes do
+    compared = part < COMPARED
+    shingles, row, count, part = shingles[compared], row[compared], count[compared], part[compared]
     new = np.ones(len(row), dtype=bool)
     new[1:] = (part[1:] != part[:-1]) | (row[1:] != row[:-1]) | (count[1:] == 0)
     at = np.flatnonzero(new)
@@ -111,11 +103,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
         bands = np.maximum(bands, SINGLES)
         own, own_row = _signatures(shingles, row, bands)
-        spare = np.maximum(np.bincount(own_row, minlength=n) - sizes // 4, 1)
+        spare = np.where(bands > SINGLES, AGREEING, np.maximum(sizes - sizes // 4, 1))
         below = (bands > SINGLES) & (4 * sizes <= 5 * (1 << (bands - 1)))
         picked = below[row]
         low, low_row = _signatures(shingles[picked], row[picked], bands - 1)
-        low_spare = np.maximum(np.bincount(low_row, minlength=n) - 2 * sizes // 9, 1)
+        low_spare = np.where(bands > SINGLES + 1, AGREEING, np.maximum(sizes - 2 * sizes // 9, 1))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(one.view(np.int64)),
              pa.array(two.view(np.int64)), pa.array((bands & 1).astype(np.int32)),
@@ -177,9 +169,15 @@ def _may_be_similar(one: str, two: str) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those (a, b) whose sets have 80 of 100 shingles in common."""
+    """Those (a, b) whose sets have 80 of 100 shingles in common.
+
+    The pairs are stored first: Spark then knows their size when it plans the
+    joins, and moves no sets for a short list.
+    """
+    pairs = stored(pairs, "compared_pairs")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t")).join(
+        pairs.select("b"), "b", "left_semi")
     both = pairs.join(first, "a").join(second, "b").select(
         "a", "b", (F.size("s") + F.size("t")).alias("total"), F.size(F.array_intersect("s", "t")).alias("common"))
     return both.where("100 * common >= 80 * (total - common)").select("a", "b")
@@ -270,7 +268,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     crowd = members.groupBy("signature").count().where("count > 1").select("signature")
     members = stored(members.join(crowd, "signature"), "signature_members")
     odd = ", ".join(f"odd{i} long" for i in range(ODD_WORDS))
-    sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id")
+    candidates = stored(members.select("doc_id").distinct(), "candidates")  # a short list spares a shuffle of all texts
+    sets = stored(texts.join(candidates, "doc_id")
                   .mapInArrow(_sets, f"doc_id long, size long, shingles array<long>, {odd}"), "shingle_sets")
     groups = connected_components(_links(members, sets), "a", "b")
     groups = groups.select(F.col("vertex").alias("owner"), "component")
