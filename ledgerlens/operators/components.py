@@ -1,13 +1,15 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Random contraction: in every round each vertex moves onto the neighbour (or
-itself) that comes first in an order drawn anew for the round, and the edges
-between the vertices that are left form the next, smaller graph.  The expected
-number of vertices falls by a constant factor a round whatever the graph looks
-like, so rounds grow with the logarithm of its size: a chain of a million links
-needs some twenty to thirty.  Each round is a ``min`` aggregate, combined before the shuffle so
-that a hub does not overload one task, and joins; the driver only learns
-whether any edge is left.  Afterwards the moves are followed backwards.
+itself) that comes first in the round's order, and the edges between the
+vertices that are left form the next, smaller graph.  The first round orders by
+id, which settles stars around a smallest id at once; each later round draws its
+order anew.  The expected number of vertices then falls by a constant factor a
+round whatever the graph looks like, so rounds grow with the logarithm of its
+size: a chain of a million links needs some twenty to thirty.  Each round is a
+``min`` aggregate, combined before the shuffle so that a hub does not overload
+one task, and joins; the driver only learns whether any edge is left.
+Afterwards the moves are followed backwards.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     left = one_way.union(one_way.select("b", "a")).distinct().checkpoint()
     moves = []
     while not left.isEmpty():
-        turn = F.lit(len(moves))
-        order = F.min(F.struct(F.xxhash64("b", turn), F.col("b"))).alias("near")
-        own = F.struct(F.xxhash64("a", turn), F.col("a"))
+        turn = len(moves)
+        place = {v: F.xxhash64(v, F.lit(turn)) if turn else F.lit(0).cast("long") for v in "ab"}
+        order = F.min(F.struct(place["b"], F.col("b"))).alias("near")
+        own = F.struct(place["a"], F.col("a"))
         move = (left.groupBy("a").agg(order)
                 .select("a", F.when(F.col("near.b").isNull() | (own < F.col("near")), F.col("a"))
                         .otherwise(F.col("near.b")).alias("to")).checkpoint())
