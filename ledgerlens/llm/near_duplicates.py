@@ -14,7 +14,7 @@ that merely share a passage.  What remains is compared exactly, shingle by shing
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -284,7 +284,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` stay.
     """
     groups = near_duplicate_groups(docs)
-    later = groups.where("component_id < doc_id").select("doc_id").distinct()
+    later = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "later_copies")
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"))
     return unpacked(rows.join(later, "doc_id", "left_anti"), docs.columns)
 
