@@ -1,9 +1,9 @@
 """Document fingerprints that tell how two versions differ.
 
-A fingerprint is an invertible Bloom lookup table over the paragraphs of a text.
-Every distinct paragraph has a 64-bit digest and falls into one cell of each of
+A fingerprint is an invertible Bloom lookup table over the pieces of a text:
+its sentences, and groups of words of the long ones.  Every distinct piece has a 64-bit digest and falls into one cell of each of
 three sections; a cell holds the number of its digests, their exclusive or, and
-that of their check codes.  Subtracting two tables cancels the paragraphs that
+that of their check codes.  Subtracting two tables cancels the pieces that
 both versions have.  A cell with one digest left gives it away; taking it out of
 its other cells frees the next.  If that gets stuck the difference is too
 large for the table, and one is tried that has room for both texts.
@@ -20,29 +20,55 @@ from pyspark.sql import functions as F
 
 #: Cells of a section in the fingerprint.
 SECTION = 8
+#: Characters from which on a sentence is cut into groups of words, and the most words in a group.
+LONG, GROUP = 60, 10
+_SENTENCE_END = r"""\n|\s(?<=[.!?…]["'”’»)\]]{0,2}\s)|(?<=[。！？])"""
+#: White space; in a run of characters without any, each one after the first 32 counts as a word.
+_WORD_END = r"\s+|(?<=\S{32})"
 
 
-def paragraphs(text: Column) -> Column:
-    """Digests of the distinct paragraphs of a text, which are its lines."""
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(pieces, lambda x: F.xxhash64(x)))
+def _word_groups(sentence: Column) -> Column:
+    """Digests of a sentence's groups of words.
+
+    About one word in 32 begins a group wherever it stands, so that an inserted
+    word leaves later groups as they were.
+    """
+    def cut(words: Column) -> Column:
+        begins = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (i == 0) | (words[i] % 32 == 0))
+        short = _with(begins, lambda at: F.flatten(F.transform(at, lambda begin, i: F.sequence(
+            begin, F.coalesce(F.get(at, i + 1), F.size(words)) - 1, F.lit(GROUP)))))
+        return _with(short, lambda at: F.transform(at, lambda begin, i: F.xxhash64(
+            F.slice(words, begin + 1, F.coalesce(F.get(at, i + 1), F.size(words)) - begin))))
+
+    return _with(F.transform(F.split(F.trim(sentence), _WORD_END), lambda x: F.xxhash64(x)), cut)
+
+
+def pieces(text: Column) -> Column:
+    """Digests of the distinct pieces of a text: its sentences, and groups of words of long ones."""
+    sentences = F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END), lambda x: F.trim(x) != "")
+    return F.array_distinct(F.flatten(F.transform(sentences, lambda x: F.when(
+        F.char_length(x) < LONG, F.array(F.xxhash64(x))).otherwise(_word_groups(x)))))
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(1)).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-def _cell(digest: Column, section: int, size: Column) -> Column:
-    """Where a digest lies in a table: each section goes by 21 bits of its own."""
+def _cell(digest: Column, section: int, size: Column, salt: int) -> Column:
+    """Where a digest lies in a table: each section goes by 21 bits of its own.
+
+    Another salt deals the digests out anew.
+    """
+    digest = F.xxhash64(digest, F.lit(salt)) if salt else digest
     bits = F.shiftrightunsigned(digest, 21 * section).bitwiseAND(F.lit(0x1FFFFF))
     return (F.lit(section) * size + bits % size).cast("int")
 
 
-def _spread(digests: Column, size: Column) -> Column:
+def _spread(digests: Column, size: Column, salt: int) -> Column:
     """Each (n, key) as three cells that hold nothing else."""
     def section(s: int) -> Column:
         return F.transform(digests, lambda d: F.struct(
-            _cell(d["key"], s, size).alias("cell"), d["n"].alias("n"), d["key"].alias("key"),
+            _cell(d["key"], s, size, salt).alias("cell"), d["n"].alias("n"), d["key"].alias("key"),
             _check(d["key"]).alias("check")))
 
     return F.concat(*map(section, range(3)))
@@ -76,20 +102,22 @@ def _signed(digests: Column, sign: int) -> Column:
     return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("key")))
 
 
-def table(digests: Column, size: Column) -> Column:
-    """The lookup table of a text's digests, with ``size`` cells a section."""
-    return _merged(_spread(_signed(digests, 1), size))
+def table(digests: Column) -> Column:
+    """The lookup table of a text's digests that is its fingerprint."""
+    return _merged(_spread(_signed(digests, 1), F.lit(SECTION), 0))
 
 
-def subtract(one: Column, two: Column, size: Column) -> Column:
-    """The table of one set of digests minus that of another.
+def subtract(one: Column, two: Column) -> Column:
+    """One fingerprint's table minus another's.
 
-    Paragraphs that both have cancel.
+    Pieces that both have cancel.
     """
-    return _merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size))
+    negative = F.transform(two, lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["key"].alias("key"),
+                                                   c["check"].alias("check")))
+    return _merged(F.concat(one, negative))
 
 
-def peel(cells: Column, size: Column) -> Column:
+def peel(cells: Column, size: Column, salt: int = 0) -> Column:
     """Digests that a subtracted table still holds, of either version; null if the
     table is too small to tell."""
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("stuck"))
@@ -101,7 +129,7 @@ def peel(cells: Column, size: Column) -> Column:
 
         def take(new: Column) -> Column:
             gone = F.concat(_signed(new["ours"], -1), _signed(new["theirs"], 1))
-            return F.struct(_merged(F.concat(state["cells"], _spread(gone, size))).alias("cells"),
+            return F.struct(_merged(F.concat(state["cells"], _spread(gone, size, salt))).alias("cells"),
                             F.concat(state["found"], new["ours"], new["theirs"]).alias("found"),
                             (F.size(new["ours"]) + F.size(new["theirs"]) == 0).alias("stuck"))
 
@@ -112,28 +140,30 @@ def peel(cells: Column, size: Column) -> Column:
                        lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
-def difference(one: Column, two: Column) -> Column:
-    """Digests in which two paragraph sets differ, from tables of growing size."""
-    whole = F.size(one) + F.size(two) + 8
-    sizes = [F.lit(SECTION), whole, whole * 2 + 1]
-    return F.coalesce(*[peel(subtract(one, two, s), s) for s in sizes])
+def difference(one: Column, two: Column, tables: tuple[Column, Column] | None = None) -> Column:
+    """Digests in which two piece sets differ.
+
+    They come from the sets' ``tables``, or from a larger one.
+    """
+    size = F.size(one) + F.size(two) + 8
+    larger = _merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size, 0))
+    return F.coalesce(peel(subtract(*(tables or (table(one), table(two)))), F.lit(SECTION)), peel(larger, size))
 
 
-def likeness(one: Column, two: Column) -> Column:
-    """Shared paragraphs as a fraction of all that either version has.
+def likeness(one: Column, two: Column, tables: tuple[Column, Column] | None = None) -> Column:
+    """Shared pieces as a fraction of all that either version has.
 
-    1 for two texts without paragraphs.
+    1 for two texts without pieces.
     """
     total = F.size(one) + F.size(two)
     return F.when(total == 0, 1.0).otherwise(
-        _with(F.size(difference(one, two)), lambda apart: (total - apart) / (total + apart)))
+        _with(F.size(difference(one, two, tables)), lambda apart: (total - apart) / (total + apart)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: cell, number, digests and check codes in hexadecimal."""
-    cells = F.transform(table(digests, F.lit(SECTION)), lambda c: F.concat_ws(
-        ":", F.hex(c["cell"]), F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"])))
-    return F.array_join(cells, " ")
+def fingerprint(cells: Column) -> Column:
+    """A table as text: cell, number, digests and check codes in hexadecimal."""
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(
+        ":", F.hex(c["cell"]), F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), " ")
 
 
 def compare_versions(rows: DataFrame, fingerprints: dict[str, str], near: dict[str, tuple[str, str]]) -> DataFrame:
@@ -144,8 +174,9 @@ def compare_versions(rows: DataFrame, fingerprints: dict[str, str], near: dict[s
     fingerprints and a likeness of 1.
     """
     texts = sorted({*fingerprints.values(), *(t for pair in near.values() for t in pair)})
-    held = {t: f"_paragraphs_{i}" for i, t in enumerate(texts)}
-    digests = rows.withColumns({held[t]: paragraphs(F.col(t)) for t in texts})
-    new = {name: fingerprint(F.col(held[t])) for name, t in fingerprints.items()}
-    new |= {name: likeness(F.col(held[a]), F.col(held[b])) for name, (a, b) in near.items()}
-    return digests.withColumns(new).drop(*held.values())
+    held = {t: (F.col(f"_pieces_{i}"), F.col(f"_table_{i}")) for i, t in enumerate(texts)}
+    digests = rows.withColumns({f"_pieces_{i}": pieces(F.col(t)) for i, t in enumerate(texts)})
+    tables = digests.withColumns({f"_table_{i}": table(F.col(f"_pieces_{i}")) for i in range(len(texts))})
+    new = {name: fingerprint(held[t][1]) for name, t in fingerprints.items()}
+    new |= {name: likeness(held[a][0], held[b][0], (held[a][1], held[b][1])) for name, (a, b) in near.items()}
+    return tables.withColumns(new).drop(*[f"_{kind}_{i}" for kind in ("pieces", "table") for i in range(len(texts))])

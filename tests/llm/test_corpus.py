@@ -266,6 +266,17 @@ def test_fingerprints(spark):
     assert hashlib.sha256(got[0].f.encode()).digest() != hashlib.sha256(got[0].g.encode()).digest()
 
 
+def test_likeness_of_texts_in_one_line(spark):
+    """Made-up words, with and without sentence ends; the last quarter differs, or a word is put in."""
+    words, other = prose(20, 200).split(), prose(21, 50).split()
+    ends = [w + "." * (i % 9 == 8) for i, w in enumerate(words)]
+    pairs = [(" ".join(t), " ".join(e)) for t in (words, ends) for e in (t[:150] + other, t[:20] + ["new"] + t[20:])]
+    pairs += [("go " * 200, "go " * 150 + " ".join(other)), ("".join(words), "".join(words[:150] + other))]
+    df = spark.createDataFrame(pairs, "one string, two string")
+    got = fingerprints.compare_versions(df, {}, {"near": ("one", "two")}).collect()
+    assert all(0.1 < r.near < 1 for r in got)
+
+
 def test_empty_tables(spark, empty, files, scratch):
     path = files["byte_bpe_50k.json"]
     assert passages.remove_repeated_passages(empty).count() == 0
