@@ -143,11 +143,13 @@ def peel(cells: Column, size: Column, salt: int = 0) -> Column:
 def difference(one: Column, two: Column, tables: tuple[Column, Column] | None = None) -> Column:
     """Digests in which two piece sets differ.
 
-    They come from the sets' ``tables``, or from a larger one.
+    They come from the sets' ``tables``, or from a larger one that deals them out
+    anew.  Should that get stuck too, the sets themselves are compared.
     """
     size = F.size(one) + F.size(two) + 8
-    larger = _merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size, 0))
-    return F.coalesce(peel(subtract(*(tables or (table(one), table(two)))), F.lit(SECTION)), peel(larger, size))
+    larger = _merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size, 1))
+    return F.coalesce(peel(subtract(*(tables or (table(one), table(two)))), F.lit(SECTION)), peel(larger, size, 1),
+                      F.concat(F.array_except(one, two), F.array_except(two, one)))
 
 
 def likeness(one: Column, two: Column, tables: tuple[Column, Column] | None = None) -> Column:

@@ -277,6 +277,12 @@ def test_likeness_of_texts_in_one_line(spark):
     assert all(0.1 < r.near < 1 for r in got)
 
 
+def test_difference_of_digests_that_share_their_cells(spark):
+    sets = spark.createDataFrame([([5, 7], [7, 5 - 2 ** 63]), ([5], [])], "one array<long>, two array<long>")
+    got = sets.select(fingerprints.difference(F.col("one"), F.col("two")).alias("apart")).collect()
+    assert [sorted(r.apart or []) for r in got] == [[5 - 2 ** 63, 5], [5]]
+
+
 def test_empty_tables(spark, empty, files, scratch):
     path = files["byte_bpe_50k.json"]
     assert passages.remove_repeated_passages(empty).count() == 0
