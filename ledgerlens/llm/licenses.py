@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents
+from ledgerlens.llm.license_digests import WHOLE_TEXTS
 
 #: Spellings that count as the same, each with the form used here.
 EQUIVALENT = {
@@ -74,9 +75,13 @@ def _digests(text: Column) -> tuple[Column, Column]:
 
 
 def known_licenses(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(digest, license) of the known texts."""
+    """(digest, license) of the known texts; those of ``known`` alone if it is given."""
     rows = spark.createDataFrame(known or KNOWN, "license string, text string")
-    return rows.select(_digests(F.col("text"))[1].alias("digest"), "license").distinct()
+    digests = rows.select(_digests(F.col("text"))[1].alias("digest"), "license")
+    if not known:
+        whole = [(digest, name) for name, texts in WHOLE_TEXTS.items() for digest in texts]
+        digests = digests.union(spark.createDataFrame(whole, "digest string, license string"))
+    return digests.distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -225,6 +225,18 @@ def test_licenses(spark, docs, rows):
     assert licenses.scan_licenses(docs, licenses.known_licenses(spark)).count() == len(rows)
 
 
+@pytest.mark.parametrize("file, name", [
+    ("Apache-2.0", "Apache-2.0"), ("BSD", "BSD-3-Clause"), ("GPL-2", "GPL-2.0-only"), ("GPL-3", "GPL-3.0-only"),
+    ("LGPL-2.1", "LGPL-2.1-only"), ("LGPL-3", "LGPL-3.0-only"), ("MPL-2.0", "MPL-2.0")])
+def test_whole_license_texts(spark, file, name):
+    path = f"/usr/share/common-licenses/{file}"
+    if not os.path.exists(path):
+        pytest.skip("no licence texts on this machine")
+    with open(path, encoding="utf-8") as f:
+        df = spark.createDataFrame([(1, f.read())], "doc_id long, text string")
+    assert licenses.scan_licenses(df, licenses.known_licenses(spark)).first().text_license == name
+
+
 def test_toxicity(spark, docs, empty, rows):
     """Made-up insults mark the toxic examples."""
     data = [(i, prose(i + 50, 40) + (" grumblewort " * (1 + i % 3) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
