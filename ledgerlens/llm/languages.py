@@ -118,8 +118,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used = np.flatnonzero(total)
             if len(used):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.as_py()]), pa.array([used.astype(np.int32)]), pa.array([total[used]])],
-                    ["lang", "buckets", "counts"])
+                    [pa.array([lang.as_py()]), pa.array([used.astype("<i4").tobytes()]),
+                     pa.array([total[used].astype("<f4").tobytes()])], ["lang", "buckets", "counts"])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -138,7 +138,7 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], steps: int = 3000, r
     languages = sorted({e[0] for e in examples})
     examples = [examples[i] for i in rng.permutation(len(examples))]
     label = np.array([languages.index(e[0]) for e in examples], np.int64)
-    reach = [np.cumsum(e[2]) for e in examples]
+    reach = [np.cumsum(e[2], dtype=np.float64) for e in examples]
     table = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH))
     layer, bias = np.zeros((WIDTH, len(languages))), np.zeros(len(languages))
 
@@ -192,9 +192,9 @@ def train(docs: DataFrame, examples: int = 1000) -> Model:
         F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("doc_id", "text", F.lit(3)).alias("draw"))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))  # one row for each language
     drawn = usable.join(F.broadcast(sizes), "lang").where(F.pmod("draw", F.lit(1 << 30)) < F.lit(examples << 30) / F.col("n"))
-    rows = drawn.select("lang", "text").mapInArrow(_counted, "lang string, buckets array<int>, counts array<double>")
-    found = sorted((r.lang, r.buckets, r.counts) for r in rows.toLocalIterator())
-    return fit([(lang, np.array(buckets), np.array(counts)) for lang, buckets, counts in found])
+    rows = drawn.select("lang", "text").mapInArrow(_counted, "lang string, buckets binary, counts binary")
+    found = sorted((r.lang, bytes(r.buckets), bytes(r.counts)) for r in rows.collect())
+    return fit([(lang, np.frombuffer(buckets, "<i4"), np.frombuffer(counts, "<f4")) for lang, buckets, counts in found])
 
 
 def _identify(model: Model, text_at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
