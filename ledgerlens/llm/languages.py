@@ -40,8 +40,7 @@ _SPACE = 32
 
 class Model(NamedTuple):
     languages: list[str]
-    table: np.ndarray     # embeddings in whole steps of 2 ** -20, so that sums are exact
-    layer: np.ndarray     # width x languages
+    table: np.ndarray     # each embedding through the linear layer, in whole steps of 2 ** -20, so that sums are exact
     bias: np.ndarray
     sharpness: float      # factor on the softmax's input that fits its scores to how often it is right
     least: float          # answers with a lower score are rejected
@@ -178,7 +177,8 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], steps: int = 3000, r
         share = np.cumsum((chances.argmax(axis=1) == truth)[order]) / np.arange(1, len(order) + 1)
         enough = np.flatnonzero(share >= right)
         least = float(chances.max(axis=1)[order[enough[-1]]]) if len(enough) else 1.0
-    return Model(languages, np.rint(table * 2 ** 20).astype(np.int32), layer, bias, sharpness, least)
+    # the layer is linear: the mean of its answers is its answer to the mean, and takes fewer numbers
+    return Model(languages, np.rint(table @ layer * 2 ** 20).astype(np.int32), bias, sharpness, least)
 
 
 def train(docs: DataFrame, examples: int = 1000) -> Model:
@@ -201,7 +201,7 @@ def _identify(model: Model, text_at: int) -> Callable[[Iterator[pa.RecordBatch]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (t.as_py() for t in pc.struct_field(batch.column("doc"), [text_at]))
-            total, sizes = np.zeros((batch.num_rows, WIDTH), np.int64), np.zeros(batch.num_rows, np.int64)
+            total, sizes = np.zeros((batch.num_rows, model.table.shape[1]), np.int64), np.zeros(batch.num_rows, np.int64)
             for rows, parts in _pieces(texts):
                 sums, n = _Features(parts).sums(model.table)
                 np.add.at(total, rows, sums)
@@ -210,7 +210,7 @@ def _identify(model: Model, text_at: int) -> Callable[[Iterator[pa.RecordBatch]]
             some = np.flatnonzero(sizes)
             if model.languages and len(some):
                 mean = total[some] / sizes[some, None] / 2 ** 20
-                chances = _softmax((mean @ model.layer + model.bias) * model.sharpness)
+                chances = _softmax((mean + model.bias) * model.sharpness)
                 languages[some] = np.array(model.languages, object)[chances.argmax(axis=1)]
                 scores[some] = chances.max(axis=1)
             yield pa.RecordBatch.from_arrays(
