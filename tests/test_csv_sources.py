@@ -1,42 +1,97 @@
-"""CSV tables: typed load after an export is exact; defaults, NULL markers and
-row-level rejections behave as the warehouse schema says."""
+"""CSV tables: any column order, several layouts in a folder, and lines that don't parse."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ledgerlens.plans import exports, quality
-from ledgerlens.schema import TRANSACTIONS
+from ledgerlens.plans import csv_load, exports
+from ledgerlens.schema import LEDGER_TABLES, TRANSACTIONS
 from ledgerlens.sources import csv as csvsrc
-from ledgerlens.sources.tables import Ledger
+from ledgerlens.sources.snapshots import current_version, read_current
+from ledgerlens.sources.tables import Ledger, read_table
+
+NOON = dt.datetime(2024, 5, 1, 12)
+
+
+def write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as f:
+        f.write(text)
 
 
 def test_exported_ledger_loads_back_typed(spark, scratch):
     ledger = Ledger.load(spark, data_dir("sf0.001"))
     exports.export_ledger_csv(ledger, scratch)
-    back = csvsrc.load_csv_table(spark, os.path.join(scratch, "bank_transactions"), "bank_transactions")
-    assert back.schema == TRANSACTIONS
-    orig = ledger.transactions_raw
-    # N/A in merchant columns is read as NULL; compare the rest exactly
-    na = F.col("merchant_name") == "N/A"
-    assert back.exceptAll(orig.filter(~na | F.col("merchant_name").isNull())).count() == \
-        orig.filter(na).count()
+    back = csvsrc.load_csv_table(spark, f"{scratch}/bank_transactions", "bank_transactions", f"{scratch}/copy")
+    assert back.where("size(bad_columns) > 0").count() == 0
+    # N/A in merchant columns is read as NULL
+    wanted = ledger.transactions_raw.withColumns({
+        f.name: F.expr(f"nullif(nullif({f.name}, 'N/A'), '')") for f in TRANSACTIONS.fields
+        if f.dataType.simpleString() == "string"})
+    back = back.select(*TRANSACTIONS.fieldNames())
+    assert back.exceptAll(wanted).count() == wanted.exceptAll(back).count() == 0
 
 
-def test_defaults_null_markers_and_zip_codes(spark, scratch):
+def test_layouts_defaults_and_odd_cells(spark, scratch):
     # made-up branch rows for the test
-    path = os.path.join(scratch, "branches.csv")
-    with open(path, "w") as f:
-        f.write("zip_code,branch_id,branch_name,city\n00501,B1,Main,N/A\n02134,B2,,Boston\n")
-    when = dt.datetime(2024, 5, 1, 9, 30)
-    df = csvsrc.load_csv_table(spark, path, "branches", load_time=when)
+    write(f"{scratch}/in/a.csv", 'zip_code,branch_id,branch_name,city\n00501,B1," Main, ""old""\nhall ",N/A\n02134,B2,,Boston\n')
+    write(f"{scratch}/in/b.csv", "is_active,,opened_date,extra,branch_id\r\nFALSE,x, 2024-02-29 ,y,B3\r\nno,x,2023-02-29,y,B4\r\n,x,,,B5\r\n")
+    df = csvsrc.load_csv_table(spark, f"{scratch}/in", "branches", f"{scratch}/copy", load_time=NOON)
     rows = {r.branch_id: r for r in df.collect()}
-    assert rows["B1"].zip_code == "00501" and rows["B1"].city is None
-    assert rows["B1"].is_active is True and rows["B1"].created_at == when
-    assert rows["B2"].branch_name is None
-    good, bad = quality.quarantine(df, "branches")
-    assert [r.branch_id for r in bad.collect()] == ["B2"]
-    assert bad.first().reasons == ["null:branch_name"]
-    assert good.count() == 1
+    assert len(rows) == 5
+    assert (rows["B1"].zip_code, rows["B1"].branch_name, rows["B1"].city) == ("00501", ' Main, "old"\nhall ', None)
+    assert rows["B1"].is_active is True and rows["B1"].created_at == NOON and rows["B2"].branch_name is None
+    assert rows["B3"].is_active is False and rows["B3"].opened_date == dt.date(2024, 2, 29)
+    assert rows["B4"].bad_columns == ["is_active", "opened_date"] and rows["B4"].opened_date is None
+    assert rows["B4"].cells.opened_date == "2023-02-29"
+    assert rows["B5"].is_active is None and rows["B5"].bad_columns == []
+
+
+@pytest.mark.parametrize("text,value", [
+    (" -12.5 ", -12.5), ("0012", 12), ("9" * 16 + ".99", None), ("1.234", "bad"), ("1,250.00", "bad"), ("$5", "bad"),
+    ("1e3", "bad"), ("+4", "bad"), (".5", "bad"), ("5.", "bad"), ("1" * 17, "bad"), ("", None), (" N/A", None)])
+def test_amounts(spark, text, value):
+    cell, bad = csvsrc.parse_cell(F.lit(text), TRANSACTIONS["amount"].dataType)
+    got, wrong = spark.range(1).select(cell, F.coalesce(bad, F.lit(False))).first()
+    assert wrong == (value == "bad")
+    if value not in ("bad", None):
+        assert float(got) == value
+
+
+def test_headers_that_cannot_be_used(spark, scratch):
+    write(f"{scratch}/twice.csv", "branch_id,city,CITY\nB1,a,b\n")
+    write(f"{scratch}/none.csv", "B1,a\nB2,b\n")
+    for name in ("twice", "none"):
+        with pytest.raises(ValueError, match="header"):
+            csvsrc.read_csv_table(spark, f"{scratch}/{name}.csv", "branches", f"{scratch}/copy_{name}")
+
+
+def test_load_replaces_all_tables_or_none(spark, scratch):
+    root = data_dir("sf0.001")
+    files = {}
+    for t in LEDGER_TABLES:
+        files[t] = f"{scratch}/csv/{t}"
+        exports.write_csv(read_table(spark, root, t), files[t])
+    # a made-up late file with other columns and a line that doesn't parse
+    write(f"{files['bank_transactions']}/late.csv",
+          "amount,transaction_id,transaction_timestamp,transaction_date\n5.10,NEW1,2024-01-02T03:04:05,2024-01-02\n"
+          "abc,NEW2,2024-13-01T00:00:00,2024-01-02\n")
+    target = f"{scratch}/warehouse"
+    lines = csv_load.load_ledger_from_csv(spark, files, target, load_time=NOON)
+    new = {r.transaction_id: r for r in lines.where("transaction_id like 'NEW%'").collect()}
+    assert new["NEW1"].currency == new["NEW2"].currency == "USD" and new["NEW1"].bad_columns == []
+    assert new["NEW2"].bad_columns == ["amount", "transaction_timestamp"]
+    counts = {r.table_name: r for r in read_current(spark, target, "load_counts").collect()}
+    for t in LEDGER_TABLES:
+        n = read_table(spark, root, t).count() + (t == "bank_transactions")
+        assert read_current(spark, target, t).count() == counts[t].loaded_rows == n
+    rejected = read_current(spark, target, "rejected_bank_transactions").collect()
+    assert [(r.cells.amount, r.bad_columns) for r in rejected] == [("abc", ["amount", "transaction_timestamp"])]
+
+    before = current_version(spark, target)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        csv_load.load_ledger_from_csv(spark, files | {"compliance_flags": f"{scratch}/gone"}, target)
+    assert current_version(spark, target) == before
