@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import uuid
 
-from ledgerlens.plans import (dashboards, enrich, exports, insights, loading, measures, monitoring,
-                             network, quality, screening, triage, views)
+from ledgerlens.plans import (alert_history, dashboards, enrich, exports, insights, loading, measures, monitoring,
+                             network, quality, screening, slices, triage, views)
 from ledgerlens.session import new_run_dir
+from ledgerlens.sources import current_ledger
 from ledgerlens.sources.tables import Ledger, read_table
 from ledgerlens.streaming import alerts as stream_alerts
 from ledgerlens.streaming import operations as stream_ops
@@ -222,6 +223,10 @@ def volume_ytd(spark: SparkSession, root: str) -> DataFrame:
     return measures.volume_ytd(Ledger.load(spark, root))
 
 
+def monthly_measures_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    return slices.monthly_measures_by_slice(Ledger.load(spark, root))
+
+
 def ledger_calendar(spark: SparkSession, root: str) -> DataFrame:
     return measures.ledger_calendar(Ledger.load(spark, root))
 
@@ -387,6 +392,12 @@ def load_ledger_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_ledger_snapshot(spark, root, new_run_dir(spark, "warehouse"))
 
 
+def store_current_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Settle the ledger once and store it by month."""
+    return current_ledger.store_current_ledger(read_table(spark, root, "bank_transactions"),
+                                               new_run_dir(spark, "current_ledger"))
+
+
 def ingest_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
     """Parse the landed feed, quarantine bad lines and append new transactions."""
     run = new_run_dir(spark, "feed_ingest")
@@ -407,6 +418,15 @@ def monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(*monitoring.ALERT_COLUMNS)
 
 
+def monitor_monthly_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Monitor the ledger month by month as it arrived, with one alert store for all runs."""
+    return alert_history.monitor_monthly_runs(Ledger.load(spark, root), new_run_dir(spark, "alert_store"))
+
+
+def reconcile_monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return alert_history.reconcile_monitor_alerts(Ledger.load(spark, root))
+
+
 def screening_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Store new screening alerts and return the rows appended."""
     return screening.store_screening_alerts(Ledger.load(spark, root), new_run_dir(spark, "alert_store"))

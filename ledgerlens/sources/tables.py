@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.schema import SCHEMAS
+from ledgerlens.sources.current_ledger import read_current_ledger
+
+#: Session setting: the folder of a stored current ledger.
+CURRENT_LEDGER = "spark.ledgerlens.currentLedger"
 
 
 def table_path(root: str, name: str) -> str:
@@ -92,11 +96,18 @@ class Ledger:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Ledger":
-        return cls(read_table(spark, root, "branches"),
-                   read_table(spark, root, "customers"),
-                   read_table(spark, root, "accounts"),
-                   read_table(spark, root, "bank_transactions"),
-                   read_table(spark, root, "compliance_flags"))
+        """The tables of a folder.
+
+        Where the session's ``spark.ledgerlens.currentLedger`` names a stored current
+        ledger, reports read that instead of settling the raw table again.
+        """
+        ledger = cls(read_table(spark, root, "branches"),
+                     read_table(spark, root, "customers"),
+                     read_table(spark, root, "accounts"),
+                     read_table(spark, root, "bank_transactions"),
+                     read_table(spark, root, "compliance_flags"))
+        store = spark.conf.get(CURRENT_LEDGER, None)
+        return ledger if store is None else ledger.with_current(read_current_ledger(spark, store))
 
     current: DataFrame | None = None
 
@@ -109,7 +120,7 @@ class Ledger:
 
     def with_current(self, current: DataFrame) -> "Ledger":
         """The same tables, with the current ledger read from a stored copy
-        (see ``plans.loading.write_current_ledger``) instead of recomputed."""
+        (see ``sources.current_ledger``) instead of recomputed."""
         return Ledger(self.branches, self.customers, self.accounts_raw, self.transactions_raw,
                       self.flags_raw, current)
 

@@ -10,7 +10,7 @@ from conftest import data_dir, resolved_odd_dir
 from ledgerlens.sources.tables import Ledger
 
 MODULES = ["views", "monitoring", "measures", "insights", "dashboards", "quality", "enrich",
-           "screening"]
+           "screening", "slices"]
 SPECIAL = {"dataset_health"}
 
 

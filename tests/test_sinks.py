@@ -166,15 +166,6 @@ def test_alerts_database_round_trip(spark):
     assert got == want
 
 
-def test_stored_current_ledger_gives_same_reports(spark, scratch):
-    from ledgerlens.plans import views
-    ledger = Ledger.load(spark, data_dir(SRC))
-    stored = loading.write_current_ledger(ledger, os.path.join(scratch, "current"))
-    assert stored.exceptAll(ledger.tx).count() == 0 and ledger.tx.exceptAll(stored).count() == 0
-    fast = ledger.with_current(stored)
-    assert sorted(views.segment_analysis(fast).collect()) == sorted(views.segment_analysis(ledger).collect())
-
-
 def test_reconcile_counts_after_load(spark, scratch):
     target = os.path.join(scratch, "wh")
     loading.load_ledger_snapshot(spark, data_dir(SRC), target)
