@@ -65,6 +65,16 @@ def reader(path: str, answer: Callable[[list[int]], object]) -> UnitReader:
     return _WORKER[key]
 
 
+def forget() -> None:
+    """Give back the memory of all units that this worker process remembers.
+
+    Workers outlive their tasks, so a stage that needs no tokens would otherwise share
+    its executor with what an earlier stage has learnt.
+    """
+    for units in _WORKER.values():
+        units.clear()
+
+
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return pack(f"<{len(ids)}I", *ids)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, packed, unpacked
-from ledgerlens.llm.tokenizing import texts_of
+from ledgerlens.llm.tokenizing import forget, texts_of
 from ledgerlens.llm.words import small_batches
 
 _TERM = re.compile(r"[^\W\d_]+")
@@ -160,6 +160,7 @@ def score(model: Model, text: str) -> tuple[float, list[int]]:
 
 def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in small_batches(batches):
             results = [score(model, t) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
