@@ -17,6 +17,7 @@ from ledgerlens.functions.sqltext import (CURRENT_LEDGER_SQL, DISTINCT_ACCOUNTS_
                                           DISTINCT_ALERTS_SQL, pct_sql, with_ctes)
 from ledgerlens.operators.quantiles import lower_median
 from ledgerlens.plans.facts import alert_counts
+from ledgerlens.session import stored_once
 from ledgerlens.sources.tables import Ledger
 
 L_CTE = with_ctes(CURRENT_LEDGER_SQL)
@@ -90,7 +91,7 @@ FROM ledger GROUP BY 1
 
 def geo_volume_risk(ledger: Ledger) -> DataFrame:
     """Volume and flagged share per branch state and city, with state subtotals
-    and a grand total (``rollup``)."""
+    and a grand total, which an empty ledger has too."""
     t = _flagged(ledger).filter(F.col("account_id").isNotNull())
     per_acct = (t.groupBy("account_id")
                 .agg(F.count("*").alias("n"), F.sum("amount").alias("v"),
@@ -98,9 +99,12 @@ def geo_volume_risk(ledger: Ledger) -> DataFrame:
     acc = ledger.accounts.select("account_id", "branch_id")
     j = per_acct.join(acc, "account_id").join(ledger.branches.select("branch_id", "state", "city"),
                                               "branch_id")
-    g = (j.rollup("state", "city")
-         .agg(F.grouping_id().alias("_gid"), F.sum("n").cast("long").alias("tx_count"),
-              money_sum("v").alias("total_volume"), F.sum("fl").alias("_fl")))
+    figures = [F.sum("n").cast("long").alias("tx_count"), money_sum("v").alias("total_volume"), F.sum("fl").alias("_fl")]
+    g = j.rollup("state", "city").agg(F.grouping_id().alias("_gid"), *figures)
+    nothing = j.sparkSession.range(1).selectExpr("string(null) AS state", "string(null) AS city", "3L AS _gid", "0L AS n",
+                                                 "0BD AS v", "0L AS fl")
+    g = (g.toDF("state", "city", "_gid", "n", "v", "fl").union(nothing)
+         .groupBy("state", "city", "_gid").agg(*figures))
     level = (F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state")
              .otherwise("total"))
     return g.select("state", "city", level.alias("level"), "tx_count", "total_volume",
@@ -429,6 +433,7 @@ def customer_value_map(ledger: Ledger) -> DataFrame:
             .select("customer_id", "customer_segment",
                     (F.col("volume").cast("double") / F.col("tx_count")).alias("avg_ticket"),
                     F.col("tx_count").cast("long").alias("tx_count"), "total_balance"))
+    base = stored_once(base, "customer_value")  # the medians pass over it several times
     med_ticket = lower_median(base, "avg_ticket")
     med_count = lower_median(base, "tx_count")
     return base.select("customer_id", "customer_segment", "avg_ticket", "tx_count", "total_balance",

@@ -16,6 +16,7 @@ from ledgerlens.functions.rules import (HIGH_RISK_CATEGORIES, HIGH_RISK_COUNTRIE
                                         NON_ACTIVE_SNAPSHOT, SUSPICIOUS_TYPES, risk_score)
 from ledgerlens.functions.sqltext import CURRENT_LEDGER_SQL, with_ctes
 from ledgerlens.operators.windows import burst_members, default_bucket_seconds, interval, with_buckets
+from ledgerlens.session import stored_once
 from ledgerlens.sources.tables import Ledger
 
 # Rule id, risk level and alert reason of each screening rule.
@@ -281,5 +282,7 @@ def store_screening_alerts(ledger: Ledger, store_path: str) -> DataFrame:
     held = stored_alerts(ledger.flags_raw, store_path)
     pairs = held.select("transaction_id", "rule_id").distinct()
     hits = screening_hits(ledger).join(pairs, ["transaction_id", "rule_id"], "left_anti")
+    # Numbering counts the hits first and then ranks them: both must see the same rows.
+    hits = stored_once(hits, "screening_hits")
     alerts = screening_alerts_from_hits(hits, start=last_alert_number(held))
     return append_alerts(alerts, ledger.flags_raw, store_path, key=("transaction_id", "rule_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a result below the shared folder and read it back.
+
+    However often it is then used, it is computed once, and ties that its
+    plan leaves open are settled for every use alike.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
