@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import uuid
 
-from ledgerlens.plans import (alert_history, dashboards, enrich, exports, insights, loading, measures, monitoring,
+from ledgerlens.plans import (alert_history, cases, dashboards, enrich, exports, insights, loading, measures, monitoring,
                              network, quality, screening, slices, triage, views)
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import current_ledger
@@ -523,3 +523,17 @@ def analyst_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_transaction_reports(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.currency_transaction_reports(Ledger.load(spark, root))
+
+
+def case_status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return cases.case_status_timeline(read_table(spark, root, "case_history"))
+
+
+def analyst_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return cases.analyst_throughput(read_table(spark, root, "case_history"))
+
+
+def sync_case_status(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the alert table up to date from the log of case changes."""
+    return cases.sync_case_status(read_table(spark, root, "compliance_flags"), read_table(spark, root, "case_history"),
+                                  new_run_dir(spark, "warehouse"))

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.exprs import count_if
@@ -263,12 +264,35 @@ def quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, marked.filter(F.size("reasons") > 0)
 
 
+def _with_table_reasons(df: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ``reasons``, those included that other rows and tables decide.
+
+    Of several rows with one value of a unique column, all but the first by key are rejected.
+    Keys without a parent are found first; they are few, so the table itself is not
+    shuffled to meet its parents.
+    """
+    more = []
+    for t, c in sorted(UNIQUE):
+        if t == table:
+            key = F.col(PRIMARY_KEYS[table])
+            same = Window.partitionBy(c, F.when(F.col(c).isNull(), key)).orderBy(key)
+            df = df.withColumn(f"_unique_{c}", F.col(c).isNotNull() & (F.row_number().over(same) > 1))
+            more.append((f"unique:{c}", F.col(f"_unique_{c}")))
+    for child, c, parent, pkey, _ in FOREIGN_KEYS:
+        if child == table:
+            known = tables[parent].select(F.col(pkey).alias("_key"))
+            lost = (tables[table].select(F.col(c).alias("_key")).where("_key is not null").distinct()
+                    .join(known, "_key", "left_anti").select(F.col("_key").alias(f"_lost_{c}")))
+            df = df.join(lost, F.col(c) == F.col(f"_lost_{c}"), "left")
+            more.append((f"foreign_key:{c}", F.col(f"_lost_{c}").isNotNull()))
+    found = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in more])) if more else F.array()
+    return df.withColumn("reasons", F.array_sort(F.concat(row_rejections(df, table), found.cast("array<string>"))))
+
+
 def rejected_rows(ledger: Ledger) -> DataFrame:
     """Rows of the five tables the warehouse schema would reject, with the
-    table name, the row's key and its reasons."""
-    frames = []
-    for table, df in _tables(ledger).items():
-        _, bad = quarantine(df, table)
-        key = PRIMARY_KEYS[table]
-        frames.append(bad.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "reasons"))
-    return _union(frames)
+    table name, the row's key and all reasons, foreign keys and unique columns included."""
+    tables = _tables(ledger)
+    return _union([_with_table_reasons(df, table, tables).where(F.size("reasons") > 0)
+                   .select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_key"), "reasons")
+                   for table, df in tables.items()])

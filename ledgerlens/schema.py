@@ -57,6 +57,10 @@ FEED_TEXT_COLUMNS = [f.name for f in TRANSACTIONS.fields
 FEED = StructType([StructField("source_file", S, True), StructField("line_no", LongType(), True)]
                   + [StructField(c, S, True) for c in FEED_TEXT_COLUMNS])
 
+# One row per status change of a stored alert.
+CASE_HISTORY = _st(("event_id", LongType()), ("flag_id", S), ("changed_at", TS), ("new_status", S), ("analyst", S),
+                   ("recorded_at", TS))
+
 SCHEMAS = {
     "branches": BRANCHES,
     "customers": CUSTOMERS,
@@ -64,6 +68,7 @@ SCHEMAS = {
     "bank_transactions": TRANSACTIONS,
     "compliance_flags": FLAGS,
     "transaction_feed": FEED,
+    "case_history": CASE_HISTORY,
 }
 
 # Load order: parents before children.

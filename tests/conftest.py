@@ -48,7 +48,7 @@ def resolved_odd_dir() -> str:
     src = data_dir("odd")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     con = duckdb.connect()
-    for t in ("branches", "customers", "accounts", "compliance_flags", "transaction_feed"):
+    for t in ("branches", "customers", "accounts", "compliance_flags", "transaction_feed", "case_history"):
         con.sql(f"COPY (SELECT * FROM read_parquet('{src}/{t}.parquet')) TO '{out}/{t}.parquet' (FORMAT parquet)")
     con.sql(f"""COPY (
         SELECT * EXCLUDE (k, n) FROM (

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("branches", "customers", "accounts", "bank_transactions", "compliance_flags",
-          "transaction_feed")
+          "transaction_feed", "case_history")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
