@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, stored
 from ledgerlens.llm.tokenizing import id_bytes, reader, texts_of, tokenizer_file
-from ledgerlens.llm.words import small_batches
+from ledgerlens.llm.words import release_memory, small_batches
 
 #: A longer document is stored in several rows of so many windows.
 _WINDOWS_A_ROW = 32
@@ -26,6 +26,7 @@ _WINDOWS_A_ROW = 32
 
 def _tokenise(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         units, before, end = reader(path, id_bytes), 0, id_bytes([end_id])
         part = TaskContext.get().partitionId()
         for batch in small_batches(batches):

@@ -17,6 +17,8 @@ from struct import pack
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.words import release_memory
+
 #: Units that a worker remembers; then it starts anew.
 REMEMBERED = 1_500_000
 #: Python counts these as white space, the library does not: texts with them go to it whole.
@@ -73,6 +75,7 @@ def forget() -> None:
     """
     for units in _WORKER.values():
         units.clear()
+    release_memory()
 
 
 def id_bytes(ids: list[int]) -> bytes:

@@ -50,6 +50,12 @@ def powers(n: int, base: int = int(_BASE)) -> tuple[np.ndarray, np.ndarray]:
     return have[0][:n], have[1][:n]
 
 
+def release_memory() -> None:
+    """Give back what earlier stages have left in this worker process: powers and Arrow's free blocks."""
+    _POWERS.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def span_codes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                base: int = int(_BASE)) -> np.ndarray:
     """A 64-bit code of every values[start:end], equal for equal contents."""
