@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from ledgerlens.plans import (alert_history, cases, dashboards, enrich, exports, insights, loading, measures, monitoring,
-                             network, quality, screening, slices, triage, views)
+                             network, quality, reported, screening, slices, statements, triage, views)
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import current_ledger
 from ledgerlens.sources.tables import Ledger, read_table
@@ -537,3 +537,22 @@ def sync_case_status(spark: SparkSession, root: str) -> DataFrame:
     """Bring the alert table up to date from the log of case changes."""
     return cases.sync_case_status(read_table(spark, root, "compliance_flags"), read_table(spark, root, "case_history"),
                                   new_run_dir(spark, "warehouse"))
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Roll all balances forward month by month and store them."""
+    return statements.account_statements(Ledger.load(spark, root), new_run_dir(spark, "warehouse"))
+
+
+def regulator_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write a JSON document for each customer with reported alerts."""
+    return reported.regulator_case_files(Ledger.load(spark, root), read_table(spark, root, "case_history"),
+                                         new_run_dir(spark, "exports"))
+
+
+def trace_reported_funds(spark: SparkSession, root: str) -> DataFrame:
+    return reported.trace_reported_funds(Ledger.load(spark, root), read_table(spark, root, "case_history"))
+
+
+def backtest_monitoring_rules(spark: SparkSession, root: str) -> DataFrame:
+    return reported.backtest_monitoring_rules(Ledger.load(spark, root), read_table(spark, root, "case_history"))

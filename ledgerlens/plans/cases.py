@@ -17,10 +17,15 @@ STATUSES = DOMAINS["compliance_flags", "status"]
 CLOSED = ("Cleared", "Reported to FinCEN")
 
 
-def case_events(history: DataFrame) -> DataFrame:
-    """One row per event with ``status`` as the alert table spells it, NULL if it names none."""
+def named_status() -> Column:
+    """The event's status as the alert table spells it, NULL if it names none."""
     known = F.create_map(*[F.lit(x) for s in STATUSES for x in (s.lower(), s)])
-    return history.dropDuplicates(["event_id"]).withColumn("status", F.try_element_at(known, F.lower(F.trim("new_status"))))
+    return F.try_element_at(known, F.lower(F.trim("new_status")))
+
+
+def case_events(history: DataFrame) -> DataFrame:
+    """One row per event with its ``status``."""
+    return history.dropDuplicates(["event_id"]).withColumn("status", named_status())
 
 
 def _hours(start: Column, end: Column) -> Column:
