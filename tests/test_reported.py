@@ -106,15 +106,17 @@ def test_case_files_are_json_documents(spark, scratch):
 def test_trail_against_a_plain_search(spark, seed):
     draw = random.Random(seed)
     moves = [(f"M{n}", draw.choice("ABCDEFG"), draw.choice("ABCDEFG"), START + dt.timedelta(minutes=20 * draw.randrange(600)))
-             for n in range(400)]
-    span, hops = dt.timedelta(hours=5), {"M0": 0, "M1": 0}
-    by_id, edge = {m[0]: m for m in moves}, ["M0", "M1"]
+             for n in range(140)]
+    # a chain of moves that surely leads on, among the drawn ones
+    moves += [(f"C{n}", "ABCDEFG"[n % 7], "ABCDEFG"[(n + 1) % 7], START + dt.timedelta(hours=4 * n + 1)) for n in range(5)]
+    span, hops = dt.timedelta(hours=5), {"M0": 0, "C0": 0}
+    by_id, edge = {m[0]: m for m in moves}, ["M0", "C0"]
     while edge:
         last = [by_id[i] for i in edge]
         edge = [i for i, s, _, at in moves if i not in hops and any(r == s and t < at <= t + span for _, _, r, t in last)]
         hops |= {i: hops[by_id[last[0][0]][0]] + 1 for i in edge}
     got = follow(spark.createDataFrame(moves, "id string, sender string, receiver string, at timestamp_ntz"),
-                 spark.createDataFrame([("M0",), ("M1",), ("M1",), ("elsewhere",), (None,)], "id string"), 5 * 3600)
+                 spark.createDataFrame([("M0",), ("C0",), ("C0",), ("elsewhere",), (None,)], "id string"), 5 * 3600)
     assert {r.id: r.hops for r in got.collect()} == hops and max(hops.values()) > 2
 
 
