@@ -34,7 +34,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the documents in sequences of 2048."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+    # The workers still hold memory of the stages before.
+    return pack(docs, tokenizer_file("word_bpe_49k.json"), remembered=120_000)
 
 
 STAGES = [

@@ -17,17 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, stored
-from ledgerlens.llm.tokenizing import id_bytes, reader, texts_of, tokenizer_file
+from ledgerlens.llm.tokenizing import REMEMBERED, id_bytes, reader, texts_of, tokenizer_file
 from ledgerlens.llm.words import release_memory, small_batches
 
 #: A longer document is stored in several rows of so many windows.
 _WINDOWS_A_ROW = 32
 
 
-def _tokenise(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(path: str, end_id: int, longest: int,
+              remembered: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        units, before, end = reader(path, id_bytes), 0, id_bytes([end_id])
+        units, before, end = reader(path, id_bytes, remembered), 0, id_bytes([end_id])
         part = TaskContext.get().partitionId()
         for batch in small_batches(batches):
             rows = []
@@ -45,7 +46,8 @@ def _tokenise(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.Rec
     return run
 
 
-def pack(docs: DataFrame, path: str, end_id: int = 1, length: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, path: str, end_id: int = 1, length: int = 2048,
+         remembered: int = REMEMBERED) -> DataFrame:
     """Pieces of documents and their places in sequences of ``length`` ids.
 
     ``path`` is a file of the ``tokenizers`` library.  Each document, a null or
@@ -53,11 +55,12 @@ def pack(docs: DataFrame, path: str, end_id: int = 1, length: int = 2048) -> Dat
     id lies in one piece: ``start`` counts the document's ids before it,
     ``offset`` those of its sequence.  ``ids`` holds the piece's ids as
     little-endian unsigned 32-bit integers.  Only the last sequence is short.
-    Rows that repeat are packed as often as they occur.
+    Rows that repeat are packed as often as they occur.  A worker remembers the ids of
+    twice ``remembered`` words: fewer take less memory and more time.
     """
     ids = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(_tokenise(path, end_id, length * _WINDOWS_A_ROW),
+        .mapInArrow(_tokenise(path, end_id, length * _WINDOWS_A_ROW, remembered),
                     "part int, doc_id long, start long, doc_tokens long, before long, ids binary"), "packed_ids")
     # one row for each input partition, so small enough for every task at any size
     totals = ids.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("total"))

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.words import release_memory
 
-#: Units that a worker remembers; then it starts anew.
-REMEMBERED = 1_500_000
+#: Units of a generation; a worker remembers two of them.
+REMEMBERED = 750_000
 #: Python counts these as white space, the library does not: texts with them go to it whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _UNIT = re.compile(r"\s*\S+|\s+")
@@ -31,7 +31,8 @@ class UnitReader(dict):
     """Maps units of texts to an answer drawn from their ids.
 
     ``answer`` turns the ids of a unit into what is remembered, for example
-    their number or their bytes.
+    their number or their bytes.  When a generation is full, a new one begins and the
+    one before the last goes; units that are used again move on into the new one.
     """
 
     def __init__(self, path: str, answer: Callable[[list[int]], object]):
@@ -39,10 +40,15 @@ class UnitReader(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.library = Tokenizer.from_file(path)
         self.answer = answer
+        self.older: dict[str, object] = {}
+        self.remembered = REMEMBERED
 
     def __missing__(self, unit: str) -> object:
-        found = self.answer(self.library.encode_batch_fast([unit], add_special_tokens=False)[0].ids)
-        if len(self) >= REMEMBERED:
+        found = self.older.pop(unit, None)
+        if found is None:
+            found = self.answer(self.library.encode_batch_fast([unit], add_special_tokens=False)[0].ids)
+        if len(self) >= self.remembered:
+            self.older = dict(self)
             self.clear()
         self[unit] = found
         return found
@@ -59,11 +65,12 @@ class UnitReader(dict):
         return map(self.__getitem__, _UNIT.findall(text))
 
 
-def reader(path: str, answer: Callable[[list[int]], object]) -> UnitReader:
-    """The reader of this worker process for a tokenizer file."""
+def reader(path: str, answer: Callable[[list[int]], object], remembered: int = REMEMBERED) -> UnitReader:
+    """The reader of this worker process for a tokenizer file, with generations of ``remembered`` units."""
     key = (path, answer.__qualname__)
     if key not in _WORKER:
         _WORKER[key] = UnitReader(path, answer)
+    _WORKER[key].remembered = remembered
     return _WORKER[key]
 
 
@@ -75,6 +82,7 @@ def forget() -> None:
     """
     for units in _WORKER.values():
         units.clear()
+        units.older.clear()
     release_memory()
 
 
