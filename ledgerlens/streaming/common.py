@@ -21,14 +21,14 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
                  schema: StructType | None = None) -> DataFrame:
     """Stream the Parquet files of one table as they land in ``folder``.
 
-    Files are matched by ``<table>*.parquet`` so a landing folder can hold
-    many arrival files of the table next to other tables.
+    Paths are matched by ``<table>*.parquet`` so a landing folder can hold
+    many arrivals of the table next to other tables.  An arrival is a file, or a
+    folder of files with any names, as Spark writes them.
     """
-    reader = (spark.readStream.schema(schema or SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schema or SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def write_batch(df: DataFrame, store: str, batch_id: int) -> None:

@@ -12,6 +12,7 @@ import pytest
 
 import oracle
 from conftest import data_dir
+from ledgerlens import jobs
 from ledgerlens.plans import monitoring
 from ledgerlens.streaming import alerts, operations
 from ledgerlens.streaming.common import table_stream
@@ -146,3 +147,14 @@ def test_daily_operations_stream_on_dirty_tables(spark, scratch):
     run_in_two_steps(spark, root, scratch, "bank_transactions", "created_at",
                      lambda s: operations.start_daily_operations(s, store, ckpt))
     assert not oracle.diff(operations.read_daily_operations(spark, store), oracle.duck(root), DAILY_SQL)
+
+
+@pytest.mark.parametrize("job", ["stream_daily_operations"])
+def test_streams_read_tables_stored_as_folders(spark, scratch, job):
+    """Spark stores a table as a folder whose files don't bear its name."""
+    for table in ("bank_transactions", "transaction_feed"):
+        spark.read.parquet(f"{data_dir(SRC)}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    got = getattr(jobs, job)(spark, scratch)
+    expected = getattr(jobs, job)(spark, data_dir(SRC))
+    assert expected.count() > 0
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
