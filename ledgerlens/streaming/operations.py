@@ -77,3 +77,16 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
             raise
         return spark.createDataFrame([], "source_file string, line_no bigint, bad_timestamp boolean, "
                                          "bad_amount boolean")
+
+
+STREAM_FEED_QUARANTINE_SQL = """
+WITH cells AS (SELECT source_file, line_no, trim(transaction_timestamp) AS ts, trim(amount) AS amt FROM transaction_feed),
+checked AS (
+  SELECT source_file, line_no,
+         NOT coalesce(regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                      AND try_cast(replace(ts, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false) AS bad_timestamp,
+         NOT coalesce(regexp_full_match(amt, '[0-9]+([.][0-9]{1,2})?') AND try_cast(amt AS DECIMAL(18,2)) > 0, false)
+           AS bad_amount
+  FROM cells)
+SELECT * FROM checked WHERE bad_timestamp OR bad_amount
+"""
