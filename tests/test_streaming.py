@@ -149,7 +149,8 @@ def test_daily_operations_stream_on_dirty_tables(spark, scratch):
     assert not oracle.diff(operations.read_daily_operations(spark, store), oracle.duck(root), DAILY_SQL)
 
 
-@pytest.mark.parametrize("job", ["stream_daily_operations", "stream_feed_quarantine", "stream_row_rule_alerts"])
+@pytest.mark.parametrize("job", ["stream_row_rule_alerts", "stream_velocity_alerts", "stream_daily_operations",
+                                 "stream_feed_quarantine"])
 def test_streams_read_tables_stored_as_folders(spark, scratch, job):
     """Spark stores a table as a folder whose files don't bear its name."""
     for table in ("bank_transactions", "transaction_feed"):
