@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -35,3 +36,16 @@ def test_ledger_scan_prunes_columns(spark):
     text = plan_text(jobs.daily_stats(spark, data_dir("sf0.001")))
     read = [line for line in text.splitlines() if line.strip().startswith("ReadSchema")][0]
     assert "notes" not in read and "merchant_name" not in read
+
+
+@pytest.mark.parametrize("name", ["monitor_alerts_report"])
+def test_one_account_meets_its_status_in_several_tasks(spark, name):
+    """One account may hold a tenth of the ledger, so account_id alone must not deal out transactions."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # the accounts themselves are made distinct that way
+    assert len(re.findall(r"hashpartitioning\(account_id#\d+, \d+\)", text)) == 1
