@@ -38,7 +38,7 @@ def test_ledger_scan_prunes_columns(spark):
     assert "notes" not in read and "merchant_name" not in read
 
 
-@pytest.mark.parametrize("name", ["monitor_alerts_report"])
+@pytest.mark.parametrize("name", ["monitor_alerts_report", "reconcile_monitor_alerts"])
 def test_one_account_meets_its_status_in_several_tasks(spark, name):
     """One account may hold a tenth of the ledger, so account_id alone must not deal out transactions."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
