@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerlens.functions.exprs import count_if
 from ledgerlens.schema import (DOMAINS, FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS, RANGES,
                                UNIQUE)
+from ledgerlens.session import stored_once
 from ledgerlens.sources.tables import Ledger, read_table
 
 # Columns whose NULLs the validator reports, per table.
@@ -264,35 +265,36 @@ def quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, marked.filter(F.size("reasons") > 0)
 
 
-def _with_table_reasons(df: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with ``reasons``, those included that other rows and tables decide.
+def _rejections(df: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """(row_key, reasons) of each row, those reasons included that other rows and tables decide.
 
     Of several rows with one value of a unique column, all but the first by key are rejected.
-    Keys without a parent are found first; they are few, so the table itself is not
-    shuffled to meet its parents.
+    Rows are cut down to what the later steps need.  Keys without a parent are found and
+    stored first; they are few, so the table itself is seldom shuffled to meet them.
     """
+    unique = [c for t, c in sorted(UNIQUE) if t == table]
+    foreign = [(c, parent, pkey) for child, c, parent, pkey, _ in FOREIGN_KEYS if child == table]
+    rows = df.select(F.col(PRIMARY_KEYS[table]).alias("row_key"), row_rejections(df, table).alias("reasons"),
+                     *[F.col(c).alias(f"_{c}") for c in [*unique, *(c for c, _, _ in foreign)]])
     more = []
-    for t, c in sorted(UNIQUE):
-        if t == table:
-            key = F.col(PRIMARY_KEYS[table])
-            same = Window.partitionBy(c, F.when(F.col(c).isNull(), key)).orderBy(key)
-            df = df.withColumn(f"_unique_{c}", F.col(c).isNotNull() & (F.row_number().over(same) > 1))
-            more.append((f"unique:{c}", F.col(f"_unique_{c}")))
-    for child, c, parent, pkey, _ in FOREIGN_KEYS:
-        if child == table:
-            known = tables[parent].select(F.col(pkey).alias("_key"))
-            lost = (tables[table].select(F.col(c).alias("_key")).where("_key is not null").distinct()
-                    .join(known, "_key", "left_anti").select(F.col("_key").alias(f"_lost_{c}")))
-            df = df.join(lost, F.col(c) == F.col(f"_lost_{c}"), "left")
-            more.append((f"foreign_key:{c}", F.col(f"_lost_{c}").isNotNull()))
+    for c in unique:
+        same = Window.partitionBy(f"_{c}", F.when(F.col(f"_{c}").isNull(), F.col("row_key"))).orderBy("row_key")
+        rows = rows.withColumn(f"_again_{c}", F.col(f"_{c}").isNotNull() & (F.row_number().over(same) > 1))
+        more.append((f"unique:{c}", F.col(f"_again_{c}")))
+    for c, parent, pkey in foreign:
+        known = tables[parent].select(F.col(pkey).alias("_key"))
+        lost = stored_once(df.select(F.col(c).alias("_key")).where("_key is not null").distinct()
+                           .join(known, "_key", "left_anti").select(F.col("_key").alias(f"_lost_{c}")), "keys_without_parent")
+        rows = rows.join(lost, F.col(f"_{c}") == F.col(f"_lost_{c}"), "left")
+        more.append((f"foreign_key:{c}", F.col(f"_lost_{c}").isNotNull()))
     found = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in more])) if more else F.array()
-    return df.withColumn("reasons", F.array_sort(F.concat(row_rejections(df, table), found.cast("array<string>"))))
+    return rows.select("row_key", F.array_sort(F.concat("reasons", found.cast("array<string>"))).alias("reasons"))
 
 
 def rejected_rows(ledger: Ledger) -> DataFrame:
     """Rows of the five tables the warehouse schema would reject, with the
     table name, the row's key and all reasons, foreign keys and unique columns included."""
     tables = _tables(ledger)
-    return _union([_with_table_reasons(df, table, tables).where(F.size("reasons") > 0)
-                   .select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_key"), "reasons")
+    return _union([_rejections(df, table, tables).where(F.size("reasons") > 0)
+                   .select(F.lit(table).alias("table_name"), "row_key", "reasons")
                    for table, df in tables.items()])

@@ -49,3 +49,15 @@ def test_one_account_meets_its_status_in_several_tasks(spark, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # the accounts themselves are made distinct that way
     assert len(re.findall(r"hashpartitioning\(account_id#\d+, \d+\)", text)) == 1
+
+
+def test_rejected_rows_shuffles_few_columns(spark):
+    """Whether a row is rejected on its own is settled before it meets other tables."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.rejected_rows(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", text)
+    assert shuffled and max(map(int, shuffled)) <= 5
