@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import stored_once
 from ledgerlens.sources.tables import Ledger
 
 CLOSED = ["Cleared", "Escalated", "Reported to FinCEN"]
@@ -49,13 +50,13 @@ def triage_features(ledger: Ledger) -> DataFrame:
 
 
 def triage_estimator() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["score", "log_amount"],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def split_closed(features: DataFrame, holdout: float = 0.1):
@@ -67,7 +68,7 @@ def split_closed(features: DataFrame, holdout: float = 0.1):
 
 def holdout_auc(ledger: Ledger) -> float:
     """Area under the ROC curve on the held-out latest closed cases."""
-    train, test = split_closed(triage_features(ledger))
+    train, test = split_closed(stored_once(triage_features(ledger), "triage_features"))
     model = triage_estimator().fit(train)
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return ev.evaluate(model.transform(test))
@@ -75,8 +76,10 @@ def holdout_auc(ledger: Ledger) -> float:
 
 def alert_triage_model(ledger: Ledger) -> DataFrame:
     """Open alerts scored by the probability of escalation, sorted into review
-    order (a distributed range sort): flag_id, status, escalation_probability."""
-    features = triage_features(ledger)
+    order (a distributed range sort): flag_id, status, escalation_probability.
+
+    The features are stored first, since training, scoring and sorting all pass over them."""
+    features = stored_once(triage_features(ledger), "triage_features")
     model = triage_estimator().fit(features.filter(F.col("label").isNotNull()))
     scored = model.transform(features.filter(F.col("status").isin(OPEN)))
     p = vector_to_array("probability")[1]

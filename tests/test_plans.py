@@ -61,3 +61,9 @@ def test_rejected_rows_shuffles_few_columns(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", text)
     assert shuffled and max(map(int, shuffled)) <= 5
+
+
+
+def test_triage_scores_stored_features(spark):
+    """Ordering the review queue must not join alerts to the ledger again."""
+    assert "bank_transactions" not in plan_text(jobs.alert_triage_model(spark, data_dir("sf0.001")))
