@@ -50,33 +50,37 @@ def pieces(text: Column) -> Column:
         F.char_length(x) < LONG, F.array(F.xxhash64(x))).otherwise(_word_groups(x)))))
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1)).bitwiseAND(F.lit(0xFFFFFFFF))
+def _mixed(digest: Column) -> Column:
+    """A digest hashed once more: its check code, and its place where digests are dealt out anew."""
+    return F.xxhash64(digest, F.lit(1))
 
 
-def _cell(digest: Column, section: int, size: Column, salt: int) -> Column:
-    """Where a digest lies in a table: each section goes by 21 bits of its own.
+def _check(mixed: Column) -> Column:
+    return mixed.bitwiseAND(F.lit(0xFFFFFFFF))
 
-    Another salt deals the digests out anew.
-    """
-    digest = F.xxhash64(digest, F.lit(salt)) if salt else digest
-    bits = F.shiftrightunsigned(digest, 21 * section).bitwiseAND(F.lit(0x1FFFFF))
-    return (F.lit(section) * size + bits % size).cast("int")
+
+def _cell(bits: Column, section: int, size: Column) -> Column:
+    """Where a digest lies in a table: each section goes by 21 bits of its own."""
+    own = F.shiftrightunsigned(bits, 21 * section).bitwiseAND(F.lit(0x1FFFFF))
+    return (F.lit(section) * size + own % size).cast("int")
 
 
-def _spread(digests: Column, size: Column, salt: int) -> Column:
-    """Each (n, key) as three cells that hold nothing else."""
-    def section(s: int) -> Column:
-        return F.transform(digests, lambda d: F.struct(
-            _cell(d["key"], s, size, salt).alias("cell"), d["n"].alias("n"), d["key"].alias("key"),
-            _check(d["key"]).alias("check")))
+def _spread(digests: Column, size: Column, anew: bool) -> Column:
+    """Each signed digest as three cells that hold nothing else, dealt out by the digest or ``anew``."""
+    def section(all_: Column, s: int) -> Column:
+        return F.transform(all_, lambda d: F.struct(
+            _cell(d["mixed"] if anew else d["key"], s, size).alias("cell"), d["n"].alias("n"), d["key"].alias("key"),
+            _check(d["mixed"]).alias("check")))
 
-    return F.concat(*map(section, range(3)))
+    return _with(digests, lambda x: F.concat(*[section(x, s) for s in range(3)]))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value evaluated only once."""
-    return F.transform(F.array(value), lambda x: use(x))[0]
+    """``use(value)``, with the value evaluated only once.
+
+    Unlike ``transform``, ``aggregate`` does not copy what it passes on.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda x, _: x, lambda x: use(x))
 
 
 def _merged(cells: Column) -> Column:
@@ -87,24 +91,27 @@ def _merged(cells: Column) -> Column:
                         sum_["check"].bitwiseXOR(new["check"]).alias("check"))
 
     def sums(entries: Column) -> Column:
-        zero = F.struct(F.lit(0).alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"),
-                        F.lit(0).cast("long").alias("check"))
         begins = F.filter(F.sequence(F.lit(0), F.size(entries) - 1),
                           lambda i: (i == 0) | (entries[i]["cell"] != entries[i - 1]["cell"]))
-        return _with(begins, lambda at: F.transform(at, lambda begin, i: F.aggregate(
-            F.slice(entries, begin + 1, F.coalesce(F.get(at, i + 1), F.size(entries)) - begin), zero, add)))
+
+        def total(begin: Column, end: Column) -> Column:
+            return F.when(end - begin == 1, entries[begin]).otherwise(
+                F.aggregate(F.slice(entries, begin + 2, end - begin - 1), entries[begin], add))
+
+        return _with(begins, lambda at: F.transform(at, lambda begin, i: total(
+            begin, F.coalesce(F.get(at, i + 1), F.size(entries)))))
 
     summed = _with(F.sort_array(cells), lambda x: F.when(F.size(x) > 0, sums(x)).otherwise(x))
     return F.filter(summed, lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
 
 
 def _signed(digests: Column, sign: int) -> Column:
-    return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("key")))
+    return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("key"), _mixed(d).alias("mixed")))
 
 
 def table(digests: Column) -> Column:
     """The lookup table of a text's digests that is its fingerprint."""
-    return _merged(_spread(_signed(digests, 1), F.lit(SECTION), 0))
+    return _merged(_spread(_signed(digests, 1), F.lit(SECTION), False))
 
 
 def subtract(one: Column, two: Column) -> Column:
@@ -117,19 +124,19 @@ def subtract(one: Column, two: Column) -> Column:
     return _merged(F.concat(one, negative))
 
 
-def peel(cells: Column, size: Column, salt: int = 0) -> Column:
+def peel(cells: Column, size: Column, anew: bool = False) -> Column:
     """Digests that a subtracted table still holds, of either version; null if the
     table is too small to tell."""
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("stuck"))
 
     def turn(state: Column, _: Column) -> Column:
         def alone(n: int) -> Column:
-            pure = F.filter(state["cells"], lambda c: (c["n"] == n) & (_check(c["key"]) == c["check"]))
+            pure = F.filter(state["cells"], lambda c: (c["n"] == n) & (_check(_mixed(c["key"])) == c["check"]))
             return F.array_distinct(F.transform(pure, lambda c: c["key"]))
 
         def take(new: Column) -> Column:
             gone = F.concat(_signed(new["ours"], -1), _signed(new["theirs"], 1))
-            return F.struct(_merged(F.concat(state["cells"], _spread(gone, size, salt))).alias("cells"),
+            return F.struct(_merged(F.concat(state["cells"], _spread(gone, size, anew))).alias("cells"),
                             F.concat(state["found"], new["ours"], new["theirs"]).alias("found"),
                             (F.size(new["ours"]) + F.size(new["theirs"]) == 0).alias("stuck"))
 
@@ -146,9 +153,11 @@ def difference(one: Column, two: Column, tables: tuple[Column, Column] | None =
     They come from the sets' ``tables``, or from a larger one that deals them out
     anew.  Should that get stuck too, the sets themselves are compared.
     """
-    size = F.size(one) + F.size(two) + 8
-    larger = _merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size, 1))
-    return F.coalesce(peel(subtract(*(tables or (table(one), table(two)))), F.lit(SECTION)), peel(larger, size, 1),
+    def larger(size: Column) -> Column:
+        return peel(_merged(_spread(F.concat(_signed(one, 1), _signed(two, -1)), size, True)), size, True)
+
+    return F.coalesce(peel(subtract(*(tables or (table(one), table(two)))), F.lit(SECTION)),
+                      _with(F.size(one) + F.size(two) + 8, larger),
                       F.concat(F.array_except(one, two), F.array_except(two, one)))
 
 
