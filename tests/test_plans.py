@@ -51,6 +51,13 @@ def test_one_account_meets_its_status_in_several_tasks(spark, name):
     assert len(re.findall(r"hashpartitioning\(account_id#\d+, \d+\)", text)) == 1
 
 
+@pytest.mark.parametrize("name", ["monitor_alerts_report", "reconcile_monitor_alerts"])
+def test_both_window_rules_share_one_sort(spark, name):
+    """Each sort holds all rows of its task in memory."""
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Arguments: \[account_id#\d+ ASC NULLS FIRST, _bucket#", text)) == 1
+
+
 def test_rejected_rows_shuffles_few_columns(spark):
     """Whether a row is rejected on its own is settled before it meets other tables."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
