@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.rules import LARGE_AMOUNT, OFFSHORE_COUNTRIES
 from ledgerlens.operators.windows import first_burst
+from ledgerlens.plans.monitoring import JOIN_SHARES
 from ledgerlens.sources.tables import current_transactions
 from ledgerlens.streaming.common import is_missing, latest_results, read_batches, write_batch
 
@@ -69,6 +70,22 @@ def read_row_rule_alerts(spark: SparkSession, alert_store: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- velocity
+def judged_accounts(stored: DataFrame, batch_id: int, n: int = 3, span_seconds: int = 3600) -> DataFrame:
+    """The first burst, or nulls, of each account that any version of a batch's transactions names.
+
+    Transactions meet these accounts in ``JOIN_SHARES`` shares per account, as one
+    account may hold a tenth of the ledger.
+    """
+    ids = stored.filter(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+    accounts = (stored.join(ids, "transaction_id", "left_semi").select("account_id")
+                .filter(F.col("account_id").isNotNull()).distinct())
+    shares = accounts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SHARES - 1))))
+    current = (current_transactions(stored)
+               .withColumn("_share", F.pmod(F.hash("transaction_id"), F.lit(JOIN_SHARES)))
+               .join(shares, ["account_id", "_share"], "left_semi"))
+    return accounts.join(first_burst(current, n, span_seconds), "account_id", "left")
+
+
 def start_velocity_alerts(stream: DataFrame, store: str, checkpoint: str, n: int = 3,
                           span_seconds: int = 3600):
     """Start the velocity stream.  ``store`` holds ``versions`` (all rows) and
@@ -79,11 +96,7 @@ def start_velocity_alerts(stream: DataFrame, store: str, checkpoint: str, n: int
         rows = batch.select(*VELOCITY_COLUMNS)
         write_batch(rows, versions, batch_id)
         stored = read_batches(batch.sparkSession, versions, rows.schema, batch_id)
-        ids = stored.filter(F.col("batch_id") == batch_id).select("transaction_id").distinct()
-        accounts = (stored.join(ids, "transaction_id", "left_semi").select("account_id")
-                    .filter(F.col("account_id").isNotNull()).distinct())
-        current = current_transactions(stored).join(accounts, "account_id", "left_semi")
-        write_batch(accounts.join(first_burst(current, n, span_seconds), "account_id", "left"), hits, batch_id)
+        write_batch(judged_accounts(stored, batch_id, n, span_seconds), hits, batch_id)
 
     return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
 

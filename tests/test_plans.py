@@ -5,9 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ledgerlens import jobs
+from ledgerlens.streaming import alerts
 
 WRITING = {"load_ledger_snapshot", "ingest_transaction_feed", "monitor_alerts", "screening_alerts",
            "export_global_kpis_json", "export_ledger_csv", "export_alerts_to_database",
@@ -58,6 +60,18 @@ def test_both_window_rules_share_one_sort(spark, name):
     assert len(re.findall(r"Arguments: \[account_id#\d+ ASC NULLS FIRST, _bucket#", text)) == 1
 
 
+def test_velocity_stream_spreads_one_account(spark):
+    """One account may hold a tenth of the ledger, so its bursts are sought in groups of account and days."""
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/bank_transactions.parquet").withColumn("batch_id", F.lit(0))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(alerts.judged_accounts(stored, 0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(account_id#\d+, _bucket#", text)
+
+
 def test_rejected_rows_shuffles_few_columns(spark):
     """Whether a row is rejected on its own is settled before it meets other tables."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
