@@ -46,9 +46,10 @@ class WaveletMatrix:
         rest = ids.astype(np.uint16 if width <= 16 else np.uint32)
         planes = []
         for shift in reversed(range(width)):
-            bits = (rest >> shift & 1).astype(bool)
+            bits = (rest & rest.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(bits))
-            rest = np.concatenate([rest[~bits], rest[bits]])
+            # places are much faster than masks where bits change often
+            rest = np.concatenate([rest.take(np.flatnonzero(~bits)), rest.take(np.flatnonzero(bits))])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -125,8 +126,8 @@ class WaveletMatrix:
             bits = np.unpackbits(self.planes[plane], count=self.size).astype(bool)
             zeros = self._zeros(plane)
             above = np.empty_like(values)
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | values.dtype.type(1 << (len(self.planes) - 1 - plane))
+            above[np.flatnonzero(~bits)] = values[:zeros]
+            above[np.flatnonzero(bits)] = values[zeros:] | values.dtype.type(1 << (len(self.planes) - 1 - plane))
             values = above
         return values
 
