@@ -7,7 +7,7 @@ the ids of its units.  Most units are repeats, so each worker keeps the answers
 for the units it has seen.
 
 Of the others most are plain words.  Where a tokenizer splits those as expected,
-they go straight to its model, which skips half of the library's work on them.
+they go straight to its model, which skips a part of the library's work on them.
 """
 
 from __future__ import annotations

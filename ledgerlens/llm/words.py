@@ -67,7 +67,7 @@ def span_codes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
-                  size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+                  size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` text bytes, or one longer row."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
